@@ -340,3 +340,13 @@ def profile_sample(spark: SparkSession, data_dir: str, n: int | None = None, see
 def rating_producer(spark: SparkSession, data_dir: str, n: int | None = None, seed: int = 42) -> DataFrame:
     """Seeded synthetic rating messages ready to publish."""
     return sampling.rating_messages(spark, clean_catalog(spark, data_dir), n, seed)
+
+
+def scheduled_refresh_cycle(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """One refresh run: fold dumps (counts kept), re-rank, publish three boards."""
+    return _cycle(spark, data_dir, A.MODE_REFERENCE, k)
+
+
+def scheduled_refresh_cycle_corrected(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """One refresh run in corrected mode: counts grow, one rank row per eligible movie."""
+    return _cycle(spark, data_dir, A.MODE_CORRECTED, k)
