@@ -51,31 +51,28 @@ def _finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
 
 
+def _t(field: str) -> Column:
+    return F.col(f"_t_{field}")
+
+
 def _decode_id(v: Column) -> Column:
-    t = _vtype(v, "movie_id")
-    as_int = _vget(v, "movie_id", "bigint")
+    t = _t("movie_id")
     as_dec = _vget(v, "movie_id", "decimal(38,10)")
     as_text = _vget(v, "movie_id", "string")
     whole = F.when(as_dec == F.floor(as_dec), as_dec.try_cast(T.LongType()))
     return (
-        F.when(t.isin(*_INT_TYPES), as_int)
+        F.when(t.isin(*_INT_TYPES), _vget(v, "movie_id", "bigint"))
         .when(_is_numeric(t), whole)
         .when((t == "STRING") & as_text.rlike(_INTEGER_TEXT), as_text.try_cast(T.LongType()))
     )
 
 
 def _decode_number(v: Column, field: str) -> Column:
-    t = _vtype(v, field)
-    as_double = _vget(v, field, "double")
+    t = _t(field)
     as_text = _vget(v, field, "string")
-    value = F.when(_is_numeric(t), as_double).when(
+    return F.when(_is_numeric(t), _vget(v, field, "double")).when(
         (t == "STRING") & as_text.rlike(_DECIMAL_TEXT), as_text.try_cast(T.DoubleType())
     )
-    return F.when(_finite(value), value)
-
-
-def _decode_title(v: Column) -> Column:
-    return F.when(_vtype(v, "title") == "STRING", _vget(v, "title", "string"))
 
 
 def decode_records(records: DataFrame, value_col: str = "value") -> DataFrame:
@@ -87,42 +84,53 @@ def decode_records(records: DataFrame, value_col: str = "value") -> DataFrame:
     ``old_rating`` (numbers or decimal text; NaN and infinities fail).
     Extra fields, key order and spacing do not matter.  Otherwise it names
     the first failed check.
+
+    Each body is parsed once and each field's type read once.  The decoded
+    struct leaves through a generator (``inline``), which a later filter on
+    ``reason`` cannot be pushed through, so the optimizer never copies the
+    decoding into the filter condition.
     """
     v = F.col("_body")
     parsed = records.withColumn("_body", F.try_parse_json(F.col(value_col)))
-    decoded = parsed.select(
+    typed = parsed.select(
         "*",
-        _decode_id(v).alias("movie_id"),
-        _decode_title(v).alias("title"),
-        _decode_number(v, "rating").alias("rating"),
-        _decode_number(v, "old_rating").alias("old_rating"),
-        *[_vtype(v, f).alias(f"_t_{f}") for f in RATING_FIELDS],
-        _vtype(v, "movie_name").alias("_t_movie_name"),
+        F.schema_of_variant(v).alias("_t_body"),
+        *[_vtype(v, f).alias(f"_t_{f}") for f in RATING_FIELDS + ("movie_name",)],
     )
+    movie_id = _decode_id(v)
+    title = F.when(_t("title") == "STRING", _vget(v, "title", "string"))
+    rating = _decode_number(v, "rating")
+    old_rating = _decode_number(v, "old_rating")
 
     def present(f: str) -> Column:
-        return F.col(f"_t_{f}").isNotNull()
+        return _t(f).isNotNull()
 
     def non_null(f: str) -> Column:
-        return present(f) & (F.col(f"_t_{f}") != "VOID")
+        return present(f) & (_t(f) != "VOID")
 
     all_present = present("movie_id") & present("title") & present("rating") & present("old_rating")
     all_non_null = non_null("movie_id") & non_null("title") & non_null("rating") & non_null("old_rating")
     reason = (
         F.when(F.col(value_col).isNull(), F.lit("tombstone"))
         .when(v.isNull(), F.lit("not_json"))
-        .when(~F.schema_of_variant(v).startswith("OBJECT"), F.lit("not_object"))
+        .when(~_t("body").startswith("OBJECT"), F.lit("not_object"))
         .when(present("movie_name") & ~all_present, F.lit("demo_message"))
         .when(~all_present, F.lit("missing_field"))
         .when(~all_non_null, F.lit("null_field"))
-        .when(F.col("movie_id").isNull(), F.lit("bad_movie_id"))
-        .when(F.col("title").isNull(), F.lit("bad_title"))
-        .when(F.col("rating").isNull(), F.lit("bad_rating"))
-        .when(F.col("old_rating").isNull(), F.lit("bad_old_rating"))
+        .when(movie_id.isNull(), F.lit("bad_movie_id"))
+        .when(title.isNull(), F.lit("bad_title"))
+        .when(~_finite(rating), F.lit("bad_rating"))
+        .when(~_finite(old_rating), F.lit("bad_old_rating"))
     )
-    return decoded.withColumn("reason", reason).drop(
-        "_body", *[f"_t_{f}" for f in RATING_FIELDS], "_t_movie_name"
+    fields = F.struct(
+        movie_id.alias("movie_id"),
+        title.alias("title"),
+        F.when(_finite(rating), rating).alias("rating"),
+        F.when(_finite(old_rating), old_rating).alias("old_rating"),
+        reason.alias("reason"),
     )
+    keep = [c for c in records.columns]
+    return typed.select(*keep, F.inline(F.array(fields)))
 
 
 # --------------------------------------------------------------------------

@@ -49,11 +49,6 @@ def _dump_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic as delivered: one row per (partition, offset)."""
-    return topic.distinct_records(tables.raw_topic(spark, data_dir))
-
-
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that decode into typed ratings."""
     return decoded_messages(spark, data_dir)
@@ -66,7 +61,7 @@ def reject_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_window_batches(spark: SparkSession, data_dir: str, size: int = windows.DEFAULT_BATCH_SIZE) -> DataFrame:
     """Each record's count window of ``size`` consecutive records in its partition."""
-    return windows.count_windows(topic_source(spark, data_dir), size)
+    return windows.count_windows(topic.distinct_records(tables.raw_topic(spark, data_dir)), size)
 
 
 def quantize_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +73,7 @@ def quantize_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records more than 30 minutes behind what their partition already showed."""
-    return windows.late_records(topic_source(spark, data_dir))
+    return windows.late_records(topic.distinct_records(tables.raw_topic(spark, data_dir)))
 
 
 def half_hour_rating_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,11 +337,124 @@ def rating_producer(spark: SparkSession, data_dir: str, n: int | None = None, se
     return sampling.rating_messages(spark, clean_catalog(spark, data_dir), n, seed)
 
 
+
+
+# --------------------------------------------------------------------------
+# Jobs that keep state: each run writes below a fresh folder of the session's
+# state root and returns what it stored.
+# --------------------------------------------------------------------------
+
+
+def _store(spark: SparkSession, job: str):
+    from reelrank.session import run_folder
+    from reelrank.sources.store import SnapshotStore
+
+    return SnapshotStore(spark, run_folder(spark, job))
+
+
 def scheduled_refresh_cycle(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """One refresh run: fold dumps (counts kept), re-rank, publish three boards."""
-    return _cycle(spark, data_dir, A.MODE_REFERENCE, k)
+    """One refresh run: fold dumps (counts kept), re-rank, publish three boards.
+
+    Writes the next catalog, ranks, boards, CSV reports and the consumed-file
+    manifest, then commits the batch; replaying it changes nothing.
+    """
+    from reelrank.plans.refresh import run_refresh_cycle
+
+    return run_refresh_cycle(
+        spark, tables.raw_dump_lines(spark, data_dir), clean_catalog(spark, data_dir), clean_ranks(spark, data_dir),
+        _store(spark, "scheduled_refresh_cycle"), A.MODE_REFERENCE, k=k,
+    )
 
 
 def scheduled_refresh_cycle_corrected(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """One refresh run in corrected mode: counts grow, one rank row per eligible movie."""
-    return _cycle(spark, data_dir, A.MODE_CORRECTED, k)
+    from reelrank.plans.refresh import run_refresh_cycle
+
+    return run_refresh_cycle(
+        spark, tables.raw_dump_lines(spark, data_dir), clean_catalog(spark, data_dir), clean_ranks(spark, data_dir),
+        _store(spark, "scheduled_refresh_cycle_corrected"), A.MODE_CORRECTED, k=k,
+    )
+
+
+def seed_bootstrap(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Validate the seeds, store clean tables, quarantine, and the first top-k snapshot."""
+    from reelrank.plans.bootstrap import run_bootstrap
+
+    return run_bootstrap(
+        tables.raw_catalog(spark, data_dir), tables.raw_ranks(spark, data_dir), _store(spark, "seed_bootstrap"), k=k
+    )
+
+
+def sequential_dump_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog after applying dump files one at a time in write-time order.
+
+    Computed as one distributed fold per movie; the operational job that
+    commits a snapshot per file is :func:`reelrank.plans.refresh.run_sequential_refresh`.
+    """
+    from reelrank.plans.refresh import sequential_file_refresh
+
+    return sequential_file_refresh(clean_catalog(spark, data_dir), tables.raw_dump_lines(spark, data_dir))
+
+
+def land_dump_files(spark: SparkSession, data_dir: str, lines: int = 50_000) -> DataFrame:
+    """Decoded records cut into dump files of at most ``lines`` lines, in
+    (partition, offset) order, written as headerless CSV named by write time."""
+    from reelrank.plans.landing import cut_into_files, write_dump_files
+    from reelrank.session import run_folder
+
+    cut = cut_into_files(encode_dump_lines(spark, data_dir), lines)
+    return write_dump_files(cut, run_folder(spark, "land_dump_files"))
+
+
+def topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic read as a stream from the earliest offset, each record once.
+
+    The stream's checkpoint records consumed input, so a restart resumes
+    without loss or repeats; the landed records are returned.
+    """
+    from reelrank.session import run_folder
+    from reelrank.streaming import jobs as S
+
+    run = run_folder(spark, "topic_source")
+    S.land_topic(S.capture_stream(spark, tables.table_path(data_dir, tables.TOPIC_TABLE)), f"{run}/records",
+                 f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/records").select(*topic.RECORD_COLUMNS)
+
+
+def streaming_rating_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per-movie totals over the topic stream (final state)."""
+    from reelrank.session import run_folder
+    from reelrank.streaming import jobs as S
+
+    run = run_folder(spark, "streaming_rating_totals")
+    S.run_rating_totals(S.capture_stream(spark, tables.table_path(data_dir, tables.TOPIC_TABLE)), f"{run}/totals",
+                        f"{run}/checkpoint")
+    return S.read_rating_totals(spark, f"{run}/totals")
+
+
+def topic_to_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic into bounded dump files and read the landed lines back."""
+    from reelrank.session import run_folder
+    from reelrank.streaming import jobs as S
+
+    run = run_folder(spark, "topic_to_dumps")
+    S.run_topic_to_dumps(
+        S.capture_stream(spark, tables.table_path(data_dir, tables.TOPIC_TABLE)), f"{run}/dumps",
+        f"{run}/quarantine", f"{run}/checkpoint",
+    )
+    return S.read_landed_dumps(spark, f"{run}/dumps")
+
+
+def streaming_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the topic into the stored means, re-rank and publish, as a stream;
+    returns the boards of the last committed refresh."""
+    from reelrank.session import run_folder
+    from reelrank.streaming import jobs as S
+
+    store = _store(spark, "streaming_refresh")
+    run = run_folder(spark, "streaming_refresh")
+    S.run_streaming_refresh(
+        S.capture_stream(spark, tables.table_path(data_dir, tables.TOPIC_TABLE)), clean_catalog(spark, data_dir),
+        clean_ranks(spark, data_dir), store, f"{run}/checkpoint", available_now=True,
+    )
+    return store.latest("boards")

@@ -19,7 +19,9 @@ SCAN_COLUMNS = ["dump_file", "line_no", "movie_id", "title", "rating", "rating_o
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    return lines.select("dump_file", "line_no", "line").dropDuplicates(LINE_KEY)
+    """One row per (file, line number); such rows are identical copies, so a
+    distinct over the row (a hash aggregation) collapses them."""
+    return lines.select("dump_file", "line_no", "line").distinct()
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

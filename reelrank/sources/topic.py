@@ -24,8 +24,13 @@ REJECT_COLUMNS = RECORD_COLUMNS + ["reason"]
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per record; rows with the same partition and offset are copies."""
-    return records.select(*RECORD_COLUMNS).dropDuplicates(RECORD_KEY)
+    """One row per record.
+
+    Rows with the same partition and offset are identical copies, so a
+    distinct over the whole row collapses them; that runs as a hash
+    aggregation with map-side combining on the row itself.
+    """
+    return records.select(*RECORD_COLUMNS).distinct()
 
 
 def decode(records: DataFrame) -> DataFrame:
