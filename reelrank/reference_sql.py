@@ -473,3 +473,20 @@ def all_queries() -> dict[str, str]:
         if key.endswith("_SQL") and not key.startswith("_") and not key.endswith("_KEYS_SQL"):
             out[key[: -len("_SQL")].lower()] = value
     return out
+
+SEED_BOOTSTRAP_SQL = _with(_CLEAN_CATALOG, _CLEAN_RANKS, _JOINED_CLEAN) + """
+SELECT movie_id, title, CAST(avg_rating AS DECIMAL(5, 2)) AS avg_rating, release_year, movie_rank FROM (
+    SELECT *, row_number() OVER (ORDER BY movie_rank ASC NULLS LAST, movie_id, rank_diff ASC NULLS FIRST) AS p
+    FROM joined) WHERE p <= 10
+"""
+
+TOPIC_TO_DUMPS_SQL = _with(_DECODED) + """
+SELECT movie_id, title, rating, old_rating AS rating_old FROM decoded
+"""
+
+STREAMING_RATING_TOTALS_SQL = _with(_DECODED) + """
+SELECT movie_id, CAST(count(*) AS BIGINT) AS rating_count,
+       CAST(sum(CAST(rating AS DECIMAL(38, 12))) AS DOUBLE) AS rating_sum,
+       CAST(sum(CAST(rating AS DECIMAL(38, 12))) / count(*) AS DOUBLE) AS mean_rating
+FROM decoded GROUP BY movie_id
+"""
