@@ -13,6 +13,7 @@ Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,8 +37,12 @@ def heavy_hitters(keys: DataFrame, share: float = 0.01, capacity: int = 1000) ->
     0.1% of N, so every movie at or above ``share`` appears and none below
     ``share - 0.1%`` does.
     """
-    summaries = keys.select(F.col("movie_id").cast(T.LongType())).mapInPandas(
-        misra_gries(capacity), _SUMMARY_SCHEMA
+    # At most capacity + 1 rows per task, read twice (total and merge), so it
+    # is kept rather than recomputed through Python.
+    summaries = (
+        keys.select(F.col("movie_id").cast(T.LongType()))
+        .mapInPandas(misra_gries(capacity), _SUMMARY_SCHEMA)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     total = summaries.agg(F.sum("rows")).scalar()
     slack = F.floor(total / F.lit(capacity + 1))

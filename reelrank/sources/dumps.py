@@ -19,18 +19,32 @@ SCAN_COLUMNS = ["dump_file", "line_no", "movie_id", "title", "rating", "rating_o
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file, line number); such rows are identical copies, so a
-    distinct over the row (a hash aggregation) collapses them."""
-    return lines.select("dump_file", "line_no", "line").distinct()
+    """One row per (file, line number); rows sharing both are copies.
+
+    Keyed on the two short columns only: measured faster than a distinct
+    over the whole row, whose long line text would be hashed and compared.
+    """
+    return lines.select("dump_file", "line_no", "line").dropDuplicates(LINE_KEY)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Distinct lines with their parsed fields and a ``valid`` flag."""
+    """Distinct lines with their parsed fields in a struct ``_p``.
+
+    Accepts raw lines or the output of :func:`parsed_table` (already parsed
+    and collapsed), so a job can parse once and derive everything from it.
+    """
+    if "_p" in lines.columns:
+        return lines
     return distinct_lines(lines).select(
         "dump_file", "line_no", "line", codecs.parse_dump_line(F.col("line")).alias("_p")
     )
 
 
+def parsed_table(lines: DataFrame) -> DataFrame:
+    """Distinct, parsed lines, ready to be stored once and reused."""
+    return parse_lines(lines)
+
+
 def scan(lines: DataFrame) -> DataFrame:
     """Valid dump lines as typed ratings."""
     parsed = parse_lines(lines)
