@@ -271,7 +271,7 @@ def leaderboard_reports(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 
 
 def rank_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranks table after re-ranking, as the original job stored it."""
+    """The ranks table after re-ranking in legacy mode (stale rows kept)."""
     return ranking.rerank(clean_catalog(spark, data_dir), clean_ranks(spark, data_dir))
 
 

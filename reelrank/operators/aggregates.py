@@ -95,7 +95,7 @@ def blend(stats: DataFrame, catalog: DataFrame) -> DataFrame:
 def apply_blend(catalog: DataFrame, blended: DataFrame, mode: str = MODE_REFERENCE) -> DataFrame:
     """The catalog after a refresh: matched movies take the new mean.
 
-    ``reference`` keeps the stored count (the original job never grew it);
+    ``reference`` keeps the stored count (the legacy refresh never grew it);
     ``corrected`` stores the combined count.  Unmatched movies are unchanged
     and no row is added.
     """
