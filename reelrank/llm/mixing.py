@@ -77,19 +77,15 @@ def _duels(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def _last_duels(group: pd.DataFrame) -> pd.DataFrame:
-    """Duels among the last documents of a source; what the undecided one cannot settle, others that fit make up."""
+    """Duels among the last documents of a source; smaller ones that fit make up for the undecided one."""
     group = _duels(group)
     share, size = group["share"].tolist(), group["size"].tolist()
-    missing = 0.0
-    for i, x in enumerate(share):
-        if 0 < x < 1:
-            share[i] = float(round(x))
-            missing = (x - share[i]) * size[i]
+    missing = sum(x * n for x, n in zip(share, size) if 0 < x < 1)
+    share = [float(x == 1) for x in share]
     for i, n in enumerate(size):
-        change = n if share[i] == 0 else -n
-        if abs(missing - change) < abs(missing):
-            share[i] = 1 - share[i]
-            missing -= change
+        if share[i] == 0 and n <= missing:
+            share[i] = 1.0
+            missing -= n
     group["share"] = share
     return group
 
