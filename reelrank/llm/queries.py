@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm.decontamination import benchmark_overlap
+from reelrank.llm.licenses import find_licenses
 from reelrank.llm.mixing import mix_sources
 from reelrank.llm.near_duplicates import near_duplicate_classes as _near_duplicate_classes
 from reelrank.llm.personal_data import BASE_KINDS, KINDS, personal_data_spans
+from reelrank.llm.quality_model import score_quality
 from reelrank.llm.quality_rules import judge_quality
+from reelrank.llm.toxicity import score_toxicity
+from reelrank.llm.url_filter import judge_urls
+
+#: Scores from which a text counts as good, or as toxic.
+MIN_SCORE = 0.3
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,3 +64,34 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "probability"
     )
+
+
+def _fold(folds: int) -> Column:
+    """Fold of a document, by the CRC-32 of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def _with_verdict(scores: DataFrame, held_out: Column) -> DataFrame:
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= MIN_SCORE).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; a fifth of the labels is held out."""
+    held_out = _fold(5) == 0
+    return _with_verdict(score_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels").where(~held_out)), held_out)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document; a quarter of the labels is held out."""
+    held_out = _fold(4) == 2
+    return _with_verdict(score_toxicity(table(spark, data_dir, "documents"), table(spark, data_dir, "labels").where(~held_out)), held_out)
+
+
+def declared_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document declares."""
+    return find_licenses(table(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a crawl should keep each page, by its URL alone."""
+    return judge_urls(table(spark, data_dir, "pages")).select("page_id", "host", "path", "rule", "verdict", "score")
