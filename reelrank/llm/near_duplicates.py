@@ -34,7 +34,7 @@ BANDS = 20
 BAND_SIZE = 4
 #: Once its closest copies are linked, a bucket of up to this many documents is compared pair by pair ...
 SMALL_BUCKET = 32
-#: ... and a larger one with this many of its members at a time, until all had their turn.
+#: ... and a larger one with this many of its members, drawn anew each round until a round links nothing.
 PIVOTS = 16
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -134,6 +134,8 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for block in blocks(batch.column(1)):
             grams, doc = _shingles(split_words(block))
+            # Half of each hash tells a document's shingles apart well enough and halves what is moved.
+            grams = grams.astype(np.uint32)
             order = np.lexsort((grams, doc))
             grams, doc = grams[order], doc[order]
             new = np.ones(len(grams), bool)
@@ -142,7 +144,7 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).slice(block.first, block.n_docs),
-                    pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(grams[new].view(np.int64))),
+                    pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(grams[new].view(np.int32))),
                 ],
                 ["doc", "shingles"],
             )
@@ -176,14 +178,14 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
 
 
 def similar_texts(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """Links (``a``, ``b``) that join all documents of similarity 0.8 or more that share a band.
+    """Links (``a``, ``b``) between documents of similarity 0.8 or more that share a band.
 
     At first every member of a bucket is compared with the bucket's smallest one
     alone, which settles groups of near copies: n of them take n comparisons.  A
     bucket whose members are all connected is done, since further links in it
-    would join nothing new.  Members of the others are compared across classes,
-    with all others in a small bucket and with a few pivots per round in a large
-    one.  Pivots then leave the bucket, so no link between two classes is missed.
+    would join nothing new.  The others are compared across classes: a small
+    bucket pair by pair, a large one with random pivots, again and again until a
+    round finds no link.
     """
     spark = texts.sparkSession
     links = spark.createDataFrame([], "a long, b long")
@@ -191,18 +193,23 @@ def similar_texts(texts: DataFrame, members: DataFrame) -> DataFrame:
     if not shared:
         return links
     wanted = members.select("doc").distinct()
-    sets = staged(texts.join(wanted, "doc", "left_semi").mapInArrow(_shingle_sets, "doc long, shingles array<long>"), "shingles")
-    pivots = members.groupBy("band").agg(F.min("doc").alias("pivot"))
+    sets = staged(texts.join(wanted, "doc", "left_semi").mapInArrow(_shingle_sets, "doc long, shingles array<int>"), "shingles")
+    pivots = members.groupBy("band").agg(F.min(F.struct("doc", "root")).alias("pivot"))
+    turn = 0
     while shared:
-        pairs = members.join(pivots, "band").join(_roots_of_pivots(members), ["band", "pivot"])
-        pairs = pairs.where("root <> pivot_root").select(F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b"))
-        links = links.unionByName(staged(_similar(pairs.distinct(), sets), "similar"))
+        pairs = members.join(pivots, "band").where("root <> pivot.root")
+        pairs = pairs.select(F.least("doc", "pivot.doc").alias("a"), F.greatest("doc", "pivot.doc").alias("b")).distinct()
+        found = staged(_similar(pairs, sets), "similar")
+        if found.isEmpty() and turn:
+            break
+        links, turn = links.unionByName(found), turn + 1
         roots = connected_components(links)
-        rest = members.join(pivots.withColumnRenamed("pivot", "doc"), ["band", "doc"], "left_anti").select("doc", "band")
+        rest = members.where(F.lit(turn == 1) | (F.col("size") > SMALL_BUCKET)).select("doc", "band")
         rest = rest.join(roots, F.col("doc") == F.col("node"), "left").select("doc", "band", F.coalesce("root", "doc").alias("root"))
         members, shared = _unsettled(rest)
-        turn = F.when(F.col("size") <= SMALL_BUCKET, F.col("doc")).otherwise(F.pmod(F.xxhash64("doc"), F.lit(PIVOTS)))
-        pivots = members.groupBy("band", turn.alias("turn")).agg(F.min("doc").alias("pivot")).select("band", "pivot")
+        draw = F.xxhash64("doc", F.lit(turn))
+        group = F.when(F.col("size") <= SMALL_BUCKET, F.col("doc")).otherwise(F.pmod(draw, F.lit(PIVOTS)))
+        pivots = members.groupBy("band", group.alias("group")).agg(F.min_by(F.struct("doc", "root"), draw).alias("pivot")).drop("group")
     return links
 
 
@@ -213,10 +220,6 @@ def _unsettled(members: DataFrame) -> tuple[DataFrame, bool]:
     return left, not left.isEmpty()
 
 
-def _roots_of_pivots(members: DataFrame) -> DataFrame:
-    return members.select("band", F.col("doc").alias("pivot"), F.col("root").alias("pivot_root"))
-
-
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those pairs whose shingle sets reach the minimum Jaccard similarity."""
     left = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("of_a"))
