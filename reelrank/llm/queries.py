@@ -12,6 +12,7 @@ from reelrank.llm.near_duplicates import near_duplicate_classes as _near_duplica
 from reelrank.llm.personal_data import BASE_KINDS, KINDS, personal_data_spans
 from reelrank.llm.quality_model import score_quality
 from reelrank.llm.quality_rules import judge_quality
+from reelrank.llm.repeated_passages import remove_repeated_passages
 from reelrank.llm.toxicity import score_toxicity
 from reelrank.llm.url_filter import judge_urls
 
@@ -95,3 +96,9 @@ def declared_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a crawl should keep each page, by its URL alone."""
     return judge_urls(table(spark, data_dir, "pages")).select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses as a repeat of earlier ones, with a digest of the rest."""
+    cut = remove_repeated_passages(table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
