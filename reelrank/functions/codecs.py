@@ -91,7 +91,15 @@ def decode_records(records: DataFrame, value_col: str = "value") -> DataFrame:
     decoding into the filter condition.
     """
     v = F.col("_body")
-    parsed = records.withColumn("_body", F.try_parse_json(F.col(value_col)))
+    # The parser stops after the first value, so the body is read as an array's
+    # first element: text after it then breaks the array or adds elements.
+    framed = F.try_parse_json(F.concat(F.lit("["), F.col(value_col), F.lit(",7]")))
+    alone = (F.try_variant_get("_framed", "$[1]", "int") == 7) & F.try_variant_get("_framed", "$[2]", "variant").isNull()
+    parsed = (
+        records.withColumn("_framed", framed)
+        .withColumn("_body", F.when(alone, F.try_variant_get("_framed", "$[0]", "variant")))
+        .drop("_framed")
+    )
     typed = parsed.select(
         "*",
         F.schema_of_variant(v).alias("_t_body"),
@@ -216,7 +224,8 @@ def encode_rating_json(movie_id: Column, title: Column, rating: Column, old_rati
             old_rating.cast(T.DoubleType()).alias("old_rating"),
             movie_id.cast(T.LongType()).alias("movie_id"),
             title.alias("title"),
-        )
+        ),
+        {"ignoreNullFields": "false"},
     )
 
 
@@ -224,7 +233,7 @@ def label_time(path: Column) -> Column:
     """Write time encoded in a dump file name: the 14 digits ``yyyyMMddHHmmss``
     just before ``.csv``, read as UTC; NULL when absent or not a valid time."""
     digits = F.regexp_extract(path, _LABEL_DIGITS, 1)
-    return F.when(digits != "", F.try_to_timestamp(digits, F.lit(_LABEL_FORMAT)))
+    return F.when(digits != "", F.try_to_timestamp(F.concat(digits, F.lit("+0000")), F.lit(_LABEL_FORMAT + "XX")))
 
 
 def batch_label(ts: Column) -> Column:

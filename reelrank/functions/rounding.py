@@ -19,9 +19,13 @@ EXACT = T.DecimalType(38, 12)
 WIDE_INT = T.DecimalType(38, 0)
 
 
+#: Ratings from this size on have no exact sum; doubles of that size hold no decimals either.
+EXACT_BELOW = 1e15
+
+
 def exact_decimal(c: Column) -> Column:
-    """A rating as an exact decimal."""
-    return c.cast(EXACT)
+    """A rating as an exact decimal, or NULL if it is too large for exact sums."""
+    return F.when(F.abs(c) < EXACT_BELOW, c.cast(EXACT))
 
 
 def floor_div(a: Column, b: Column) -> Column:
@@ -70,8 +74,9 @@ def round2_half_away(x: Column) -> Column:
 
 
 def round2_double(x: Column) -> Column:
-    """:func:`round2_half_away`, returned as DOUBLE."""
-    return round2_half_away(x).cast(T.DoubleType())
+    """:func:`round2_half_away`, returned as DOUBLE; values too large for exact decimals stay as they are."""
+    small = F.when(F.abs(x) < EXACT_BELOW, x)
+    return F.when(F.abs(x) >= EXACT_BELOW, x).otherwise(round2_half_away(small).cast(T.DoubleType()))
 
 
 def blend_cents(a: Column, n: Column, b_cents: Column, m: Column) -> Column:

@@ -54,10 +54,13 @@ def rating_stats(ratings: DataFrame, keys: tuple[str, ...] = ("movie_id", "title
         F.count("rating").alias("rating_count"),
         F.sum(R.exact_decimal(F.col("rating"))).alias("_sum"),
         F.stddev_samp("rating").alias("_std"),
+        F.avg("rating").alias("_mean"),
+        F.max(F.abs("rating")).alias("_largest"),
     )
+    exact = R.cents_to_double(R.mean_cents(F.col("_sum"), F.col("rating_count")))
     return grouped.where(F.col("rating_count") > 0).select(
         *keys,
-        R.cents_to_double(R.mean_cents(F.col("_sum"), F.col("rating_count"))).alias("mean_rating"),
+        F.when(F.col("_largest") < R.EXACT_BELOW, exact).otherwise(F.col("_mean")).alias("mean_rating"),
         F.when(F.col("rating_count") > 1, R.round2_double(F.col("_std"))).alias("std_rating"),
         F.col("rating_count").cast(T.LongType()),
     )
@@ -126,7 +129,8 @@ def refresh_catalog(catalog: DataFrame, ratings: DataFrame, mode: str = MODE_REF
 
 def touched_rows(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
     """Catalog rows of movies that occur in the batch, whatever the title."""
-    return catalog.join(ratings.select("movie_id").where(F.col("movie_id").isNotNull()), "movie_id", "left_semi")
+    touched = ratings.select("movie_id").where(F.col("movie_id").isNotNull()).distinct()
+    return catalog.join(touched, "movie_id", "left_semi")
 
 
 fold_title = F.pandas_udf(fold_titles, T.StringType())

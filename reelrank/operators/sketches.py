@@ -13,6 +13,8 @@ Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``).
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,14 +31,15 @@ _SUMMARY_SCHEMA = T.StructType(
 )
 
 
-def heavy_hitters(keys: DataFrame, share: float = 0.01, capacity: int = 1000) -> DataFrame:
+def heavy_hitters(keys: DataFrame, share: float = 0.01, capacity: int | None = None) -> DataFrame:
     """Movies whose estimated record count is at least ``share`` of all records.
 
     ``keys`` holds one ``movie_id`` per record.  Estimates exceed the true
-    count by at most ``N / (capacity + 1)``; with the default capacity that is
-    0.1% of N, so every movie at or above ``share`` appears and none below
-    ``share - 0.1%`` does.
+    count by at most ``N / (capacity + 1)``.  By default that is a tenth of the
+    threshold, and 0.1% of N at most, so every movie at or above ``share``
+    appears and none below nine tenths of it does.
     """
+    capacity = capacity or max(1000, math.ceil(10 / share))
     # At most capacity + 1 rows per task, read twice (total and merge), so it
     # is kept rather than recomputed through Python.
     summaries = (

@@ -36,12 +36,12 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
-def name_files_by_write_time(spark: SparkSession, folder: str, prefix: str = "ratings_dump_") -> list[str]:
+def name_files_by_write_time(spark: SparkSession, folder: str, prefix: str = "ratings_dump_", first: int = 1) -> list[str]:
     """Rename the data files Spark wrote in ``folder`` to
     ``<n>-<prefix><write time>.csv``.
 
     The write time is each file's own modification time; the leading file
-    number keeps two files written in the same second apart.
+    number, counted from ``first``, keeps files written in the same second apart.
     """
     fs, jvm = _hadoop_fs(spark, folder)
     parts = sorted(
@@ -49,7 +49,7 @@ def name_files_by_write_time(spark: SparkSession, folder: str, prefix: str = "ra
         key=lambda f: f.getPath().getName(),
     )
     renamed = []
-    for n, f in enumerate(parts, start=1):
+    for n, f in enumerate(parts, start=first):
         stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime(f.getModificationTime() / 1000))
         target = jvm.org.apache.hadoop.fs.Path(f.getPath().getParent(), f"{n:05d}-{prefix}{stamp}.csv")
         fs.rename(f.getPath(), target)
@@ -71,5 +71,6 @@ def write_dump_files(cut: DataFrame, out_dir: str) -> DataFrame:
     fs, jvm = _hadoop_fs(spark, out_dir)
     for sub in fs.listStatus(jvm.org.apache.hadoop.fs.Path(out_dir)):
         if sub.isDirectory():
-            name_files_by_write_time(spark, sub.getPath().toString())
+            number = int(sub.getPath().getName().partition("=")[2])
+            name_files_by_write_time(spark, sub.getPath().toString(), first=number)
     return cut

@@ -103,7 +103,10 @@ def read_dump_folder(spark: SparkSession, path: str, recursive: bool = True) ->
 
 
 def read_dump_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Dump files written with doubled inner quotes, read by a CSV reader."""
+    """Dump files written with doubled inner quotes, read by a CSV reader.
+
+    Titles come back as they were written, empty ones and line breaks included.
+    """
     from reelrank import schemas
 
     return (
@@ -111,5 +114,8 @@ def read_dump_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("header", False)
         .option("quote", '"')
         .option("escape", '"')
+        .option("multiLine", True)
+        .option("lineSep", "\n")
+        .option("nullValue", "\u0000")
         .csv(path)
     )

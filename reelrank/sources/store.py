@@ -83,6 +83,15 @@ class SnapshotStore:
     def read(self, table: str, batch_id: str) -> DataFrame:
         return self.spark.read.parquet(self.table_path(table, batch_id))
 
+    def committed(self, table: str) -> DataFrame | None:
+        """All rows of a table over all committed batches, or None if there are none."""
+        ids = self.committed_ids()
+        try:
+            rows = self.spark.read.parquet(f"{self.root}/{table}")
+        except AnalysisException:
+            return None
+        return rows.where(F.col("batch").isin(ids)).drop("batch") if ids else None
+
     def latest(self, table: str) -> DataFrame | None:
         ids = self.committed_ids()
         for batch_id in reversed(ids):

@@ -13,6 +13,8 @@ Sources: in production the topic is Spark's Kafka source
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -149,7 +151,7 @@ def run_topic_to_dumps(
         )
         folder = f"{dump_dir}/batch={batch_id}"
         lines.select("value").write.mode("overwrite").option("maxRecordsPerFile", max_lines).text(folder)
-        name_files_by_write_time(batch.sparkSession, folder)
+        name_files_by_write_time(batch.sparkSession, folder, f"{batch_id:06d}-ratings_dump_")
 
     writer = (
         distinct_record_stream(records)
@@ -220,16 +222,20 @@ def run_streaming_refresh(
     """Every ``every``: fold the new decoded records into the stored means,
     re-rank, publish the boards.  Each micro-batch is one committed batch id in
     ``store``; a replayed micro-batch finds its id committed and changes
-    nothing, and a restart resumes from the newest committed snapshot.
+    nothing, and a restart resumes from the newest committed snapshot.  Ids
+    name the checkpoint too, so a new one can go on with an existing store.
     """
+    stream = hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:8]
     if store.latest("catalog") is None:
         store.write("catalog", "seed", seed_catalog.withColumn("count", F.col("count").cast(T.LongType())))
         store.write("ranks", "seed", seed_ranks)
         store.commit("seed")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        bid = f"micro-{batch_id}"
+        bid = f"micro-{stream}-{batch_id}"
         if store.is_committed(bid):
+            # The stream's own state is only complete once the batch has been read.
+            batch.write.format("noop").mode("overwrite").save()
             return
         catalog = store.latest("catalog")
         ranks = store.latest("ranks")

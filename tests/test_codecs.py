@@ -127,3 +127,28 @@ def test_label_time(spark):
     out = [r[0] for r in df.select(codecs.label_time(F.col("p"))).collect()]
     assert out[0].strftime("%Y%m%d%H%M%S") == "20260602110600"
     assert out[1:] == [None, None]
+
+
+def test_text_after_the_object_is_rejected(spark):
+    # Message bodies made up for this test.
+    good = '{"rating": 4.0, "old_rating": 3.87, "movie_id": 104, "title": "A"}'
+    rows = [(good,), (good + " xyz",), (good + good,), (good + ",7",), ("null",)]
+    out = codecs.decode_records(spark.createDataFrame(rows, "value string")).select("value", "reason").collect()
+    assert {r.value: r.reason for r in out} == {
+        good: None, good + " xyz": "not_json", good + good: "not_json", good + ",7": "not_json", "null": "not_object"
+    }
+
+
+def test_null_title_keeps_its_field(spark):
+    row = spark.range(1).select(codecs.encode_rating_json(F.lit(1), F.lit(None).cast("string"), F.lit(4.0), F.lit(3.5)).alias("v")).first()
+    assert '"title":null' in row.v
+
+
+def test_file_label_is_utc_in_any_session(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        label = codecs.label_time(F.lit("x/ratings_dump_20260601120000.csv"))
+        assert spark.range(1).select(F.unix_timestamp(label)).first()[0] == 1780315200
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from reelrank import jobs
 from reelrank.operators import aggregates as A
+from reelrank.operators import sketches
 from reelrank.plans import landing, refresh
 from reelrank.sources import seeds, tables, topic
 from reelrank.sources.store import SnapshotStore
@@ -96,3 +97,28 @@ def test_seed_quarantine_explains_every_dropped_row(spark, data_root):
     all_ids = raw.select("movie_id").distinct()
     assert all_ids.subtract(clean.select("movie_id")).subtract(quarantined).count() == 0
     assert clean.join(quarantined, "movie_id").count() == 0
+
+
+def test_second_cycle_applies_only_new_files(spark, scratch):
+    """A file counts once, however many cycles see it."""
+    catalog = spark.createDataFrame([(1, "A", 3.0, 1.0, 6000, 2000)], "movie_id long, title string, avg_rating double, rating_std double, count int, release_year int")
+    catalog = catalog.withColumn("avg_rating", F.col("avg_rating").cast("decimal(3,2)"))
+    ranks = spark.createDataFrame([], "movie_id long, movie_rank int, rank_diff int")
+    lines = lambda *files: spark.createDataFrame(
+        [(f"ratings_dump_2026060112000{f}.csv", i, '1,"A",4.0,3.0') for f in files for i in range(1, 101)], "dump_file string, line_no int, line string"
+    )
+    store = SnapshotStore(spark, scratch)
+    refresh.run_refresh_cycle(spark, lines(1), catalog, ranks, store, mode="corrected")
+    refresh.run_refresh_cycle(spark, lines(1, 2), catalog, ranks, store, mode="corrected")
+    assert store.latest("catalog").first()["count"] == 6200
+
+
+def test_huge_rating_does_not_end_the_job(spark):
+    rows = spark.createDataFrame([(1, "A", 1e30), (1, "A", 1.0), (2, "B", 4.0)], "movie_id long, title string, rating double")
+    out = {r.movie_id: r.mean_rating for r in A.rating_stats(rows).collect()}
+    assert out == {1: 5e29, 2: 4.0}
+
+
+def test_small_share_finds_all_equally_rated_movies(spark):
+    keys = spark.range(40_000).select((F.col("id") % 2000).alias("movie_id"))
+    assert sketches.heavy_hitters(keys, share=0.0004).count() == 2000
