@@ -10,7 +10,7 @@ Layout:
 * ``functions``  column-level building blocks: exact rounding, JSON and CSV
   codecs, score quantization, hash-seeded random draws.
 * ``sources``    readers and writers: raw tables, seeds, the topic, dump files,
-  JDBC, report files, and the snapshot store that makes refreshes replayable.
+  report files, and the snapshot store that makes refreshes replayable.
 * ``operators``  DataFrame -> DataFrame operators: batch statistics, blending,
   ranking, leaderboards, audits, windows, sketches, sampling.
 * ``plans``      whole jobs composed from the operators (refresh cycles,
