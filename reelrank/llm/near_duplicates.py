@@ -180,8 +180,10 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
 def similar_texts(texts: DataFrame, members: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) between documents of similarity 0.8 or more that share a band.
 
-    At first every member of a bucket is compared with the bucket's smallest one
-    alone, which settles groups of near copies: n of them take n comparisons.  A
+    At first every member of a bucket is compared with one alone: the member that
+    meets the most documents over all its buckets, which in a group of near copies
+    is the text that the others were made from.  So n near copies take about n
+    comparisons, and mostly the same one in each of their buckets.  A
     bucket whose members are all connected is done, since further links in it
     would join nothing new.  The others are compared across classes: a small
     bucket pair by pair, a large one with random pivots, again and again until a
@@ -194,7 +196,8 @@ def similar_texts(texts: DataFrame, members: DataFrame) -> DataFrame:
         return links
     wanted = members.select("doc").distinct()
     sets = staged(texts.join(wanted, "doc", "left_semi").mapInArrow(_shingle_sets, "doc long, shingles array<int>"), "shingles")
-    pivots = members.groupBy("band").agg(F.min(F.struct("doc", "root")).alias("pivot"))
+    met = members.groupBy("doc").agg(F.sum("size").alias("met"))
+    pivots = members.join(met, "doc").groupBy("band").agg(F.max(F.struct("met", "doc", "root")).alias("pivot"))
     turn = 0
     while shared:
         pairs = members.join(pivots, "band").where("root <> pivot.root")
