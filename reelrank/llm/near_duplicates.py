@@ -35,7 +35,9 @@ BAND_SIZE = 4
 #: Once its closest copies are linked, a bucket of up to this many documents is compared pair by pair ...
 SMALL_BUCKET = 32
 #: ... and a larger one with this many of its members, drawn anew each round until a round links nothing.
-PIVOTS = 16
+PIVOTS = 32
+#: So many frequent shingles are told apart when shingles are ordered by rarity; the order affects speed alone.
+COMMON_SHINGLES = 1 << 16
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Cumulated Poisson probabilities of 0, 1, 2, ... darts in a unit of time.
@@ -177,6 +179,42 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     )
 
 
+def _rarest(common: np.ndarray):
+    """Function over (``doc``, ``shingles``) batches that keeps so many of a document's rarest shingles
+    that two documents of the minimum similarity have one of them in common.
+
+    ``common`` lists frequent shingles, the most frequent first; all others count as rarer.
+    """
+    order = np.argsort(common)
+    known = np.append(common[order], np.iinfo(np.int64).max)
+    rank = np.append(len(common) - order, 0)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = batch.column(1).value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+            values = batch.column(1).flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+            doc = np.repeat(np.arange(len(counts)), counts)
+            at = np.searchsorted(known, values)
+            by_rarity = np.lexsort((values, np.where(known[at] == values, rank[at], 0), doc))
+            place = np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)
+            needed = counts - np.ceil(MIN_SIMILARITY * counts - 1e-6).astype(np.int64) + 1
+            kept = place < needed[doc]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(doc[kept])), pa.array(values[by_rarity][kept])], ["doc", "band"])
+
+    return keep
+
+
+def _by_rare_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """New, finer buckets for the documents of ``members``: one for each of their rarest shingles.
+
+    They lose no pair, whatever counts as frequent, so that list may be bounded.
+    """
+    sets = staged(sets.join(members.select("doc").distinct(), "doc", "left_semi"), "crowded")
+    counts = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
+    common = counts.where(F.col("count") > SMALL_BUCKET).orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).collect()
+    return sets.mapInArrow(_rarest(np.array([x.shingle for x in common], np.int64)), "doc long, band long")
+
+
 def similar_texts(texts: DataFrame, members: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) between documents of similarity 0.8 or more that share a band.
 
@@ -185,12 +223,15 @@ def similar_texts(texts: DataFrame, members: DataFrame) -> DataFrame:
     is the text that the others were made from.  So n near copies take about n
     comparisons, and mostly the same one in each of their buckets.  A
     bucket whose members are all connected is done, since further links in it
-    would join nothing new.  The others are compared across classes: a small
-    bucket pair by pair, a large one with random pivots, again and again until a
+    would join nothing new.
+
+    Large buckets that are left mostly hold texts around one common passage.
+    Their members are dealt anew by their rarest shingles, which such texts do not
+    share but near duplicates do.  Then small buckets are compared pair by pair
+    across classes, and large ones with random pivots, again and again until a
     round finds no link.
     """
-    spark = texts.sparkSession
-    links = spark.createDataFrame([], "a long, b long")
+    links = texts.sparkSession.createDataFrame([], "a long, b long")
     members, shared = _unsettled(members.select("doc", "band", F.col("doc").alias("root")))
     if not shared:
         return links
@@ -207,15 +248,27 @@ def similar_texts(texts: DataFrame, members: DataFrame) -> DataFrame:
             break
         links, turn = links.unionByName(found), turn + 1
         roots = connected_components(links)
-        rest = members.where(F.lit(turn == 1) | (F.col("size") > SMALL_BUCKET)).select("doc", "band")
-        rest = rest.join(roots, F.col("doc") == F.col("node"), "left").select("doc", "band", F.coalesce("root", "doc").alias("root"))
-        members, shared = _unsettled(rest)
+        if turn == 1:
+            members, shared = _unsettled(_rooted(members, roots))
+            crowded = members.where(F.col("size") > SMALL_BUCKET)
+            if not crowded.isEmpty():
+                finer = _by_rare_shingles(crowded, sets)
+                members = members.where(F.col("size") <= SMALL_BUCKET).select("doc", "band").unionByName(finer)
+                members, shared = _unsettled(_rooted(members, roots))
+        else:
+            members, shared = _unsettled(_rooted(members.where(F.col("size") > SMALL_BUCKET), roots))
         draw = F.xxhash64("doc", F.lit(turn))
         group = F.when(F.col("size") <= SMALL_BUCKET, F.col("doc")).otherwise(F.pmod(draw, F.lit(PIVOTS)))
         pivots = members.groupBy("band", group.alias("group")).agg(F.min_by(F.struct("doc", "root"), draw).alias("pivot")).drop("group")
     return links
 
 
+def _rooted(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members with the component that each belongs to by now."""
+    found = members.select("doc", "band").join(roots, F.col("doc") == F.col("node"), "left")
+    return found.select("doc", "band", F.coalesce("root", "doc").alias("root"))
+
+
 def _unsettled(members: DataFrame) -> tuple[DataFrame, bool]:
     """Members of buckets that hold more than one component, with the bucket's size."""
     buckets = members.groupBy("band").agg(F.min("root").alias("r1"), F.max("root").alias("r2"), F.count(F.lit(1)).alias("size"))
