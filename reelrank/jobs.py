@@ -55,8 +55,8 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records that are not valid ratings, with the raw text and a reason."""
-    return topic.rejected_records(tables.raw_topic(spark, data_dir))
+    """Quarantine the records that are not valid ratings, with the raw text and a reason."""
+    return _stored(spark, "reject_messages", message_rejects=topic.rejected_records(tables.raw_topic(spark, data_dir)))
 
 
 def count_window_batches(spark: SparkSession, data_dir: str, size: int = windows.DEFAULT_BATCH_SIZE) -> DataFrame:
@@ -127,9 +127,16 @@ def encode_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog after folding every decoded record in as one batch, counts growing."""
+    """Fold every decoded record into the catalog as one batch, counts growing.
+
+    Stores the next catalog and the quarantined records.
+    """
     ratings = decoded_messages(spark, data_dir).select("movie_id", "title", "rating")
-    return A.refresh_catalog(clean_catalog(spark, data_dir), ratings, A.MODE_CORRECTED)
+    return _stored(
+        spark, "message_batch_refresh",
+        catalog=A.refresh_catalog(clean_catalog(spark, data_dir), ratings, A.MODE_CORRECTED),
+        message_rejects=topic.rejected_records(tables.raw_topic(spark, data_dir)),
+    )
 
 
 # --------------------------------------------------------------------------
@@ -138,8 +145,9 @@ def message_batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dump_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid dump lines as typed ratings."""
-    return scanned_dumps(spark, data_dir)
+    """Valid dump lines as typed ratings; lines that cannot be parsed go to a quarantine table."""
+    lines = tables.raw_dump_lines(spark, data_dir)
+    return _stored(spark, "dump_scan", ratings=dumps.scan(lines), dump_rejects=dumps.rejects(lines))
 
 
 def dump_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,18 +207,27 @@ def unmatched_batch_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dump_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog after folding the dumps in, stored counts kept."""
-    return A.refresh_catalog(clean_catalog(spark, data_dir), _dump_ratings(spark, data_dir), A.MODE_REFERENCE)
+    """Fold the dumps into the catalog, stored counts kept, and store it with the quarantine and the list of files."""
+    from reelrank.plans.refresh import run_dump_refresh
+
+    return run_dump_refresh(
+        spark, tables.raw_dump_lines(spark, data_dir), clean_catalog(spark, data_dir), _store(spark, "dump_refresh"), A.MODE_REFERENCE
+    )
 
 
 def dump_refresh_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog after folding the dumps in, counts growing."""
-    return A.refresh_catalog(clean_catalog(spark, data_dir), _dump_ratings(spark, data_dir), A.MODE_CORRECTED)
+    """Fold the dumps into the catalog, counts growing, and store it with the quarantine and the list of files."""
+    from reelrank.plans.refresh import run_dump_refresh
+
+    return run_dump_refresh(
+        spark, tables.raw_dump_lines(spark, data_dir), clean_catalog(spark, data_dir), _store(spark, "dump_refresh_corrected"), A.MODE_CORRECTED
+    )
 
 
 def newly_eligible_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies that cross the ranking threshold once counts grow."""
-    return audits.newly_eligible(clean_catalog(spark, data_dir), dump_refresh_corrected(spark, data_dir))
+    catalog = clean_catalog(spark, data_dir)
+    return audits.newly_eligible(catalog, A.refresh_catalog(catalog, _dump_ratings(spark, data_dir), A.MODE_CORRECTED))
 
 
 # --------------------------------------------------------------------------
@@ -219,13 +236,15 @@ def newly_eligible_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean catalog: one agreed row per movie."""
-    return clean_catalog(spark, data_dir)
+    """Store the clean catalog, one agreed row per movie, and quarantine the other rows."""
+    raw = tables.raw_catalog(spark, data_dir)
+    return _stored(spark, "catalog_load", catalog=seeds.clean_catalog(raw), catalog_quarantine=seeds.catalog_quarantine(raw))
 
 
 def ranks_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean ranks: rows that reference a clean catalog movie."""
-    return clean_ranks(spark, data_dir)
+    """Store the clean ranks, which reference a clean catalog movie, and quarantine the other rows."""
+    raw, catalog = tables.raw_ranks(spark, data_dir), clean_catalog(spark, data_dir)
+    return _stored(spark, "ranks_load", ranks=seeds.clean_ranks(raw, catalog), ranks_quarantine=seeds.ranks_quarantine(raw, catalog))
 
 
 def catalog_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,32 +285,26 @@ def top_fallers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 
 def leaderboard_reports(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The three boards from the stored state."""
-    return ranking.leaderboards(clean_catalog(spark, data_dir), clean_ranks(spark, data_dir), k)
+    """Publish the three boards of the stored state as CSV reports."""
+    return _published(spark, "leaderboard_reports", ranking.leaderboards(clean_catalog(spark, data_dir), clean_ranks(spark, data_dir), k))
 
 
 def rank_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranks table after re-ranking in legacy mode (stale rows kept)."""
-    return ranking.rerank(clean_catalog(spark, data_dir), clean_ranks(spark, data_dir))
+    """Re-rank in legacy mode (stale rows kept) and store the ranks."""
+    return _stored(spark, "rank_refresh", ranks=ranking.rerank(clean_catalog(spark, data_dir), clean_ranks(spark, data_dir)))
 
 
 def rank_refresh_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per eligible movie, positions without gaps."""
-    return ranking.rerank(clean_catalog(spark, data_dir), clean_ranks(spark, data_dir), mode=A.MODE_CORRECTED)
+    """Re-rank to one row per eligible movie, positions without gaps, and store the ranks."""
+    ranks = ranking.rerank(clean_catalog(spark, data_dir), clean_ranks(spark, data_dir), mode=A.MODE_CORRECTED)
+    return _stored(spark, "rank_refresh_corrected", ranks=ranks)
 
 
 def leaderboard_reports_corrected(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The three boards from corrected ranks."""
+    """Publish the three boards of corrected ranks as CSV reports."""
     catalog = clean_catalog(spark, data_dir)
     ranks = ranking.rerank(catalog, clean_ranks(spark, data_dir), mode=A.MODE_CORRECTED)
-    return ranking.leaderboards(catalog, ranks, k, A.MODE_CORRECTED)
-
-
-def _cycle(spark: SparkSession, data_dir: str, mode: str, k: int = 10) -> DataFrame:
-    catalog = clean_catalog(spark, data_dir)
-    refreshed = A.refresh_catalog(catalog, _dump_ratings(spark, data_dir), mode)
-    ranks = ranking.rerank(refreshed, clean_ranks(spark, data_dir), mode=mode)
-    return ranking.leaderboards(refreshed, ranks, k, mode)
+    return _published(spark, "leaderboard_reports_corrected", ranking.leaderboards(catalog, ranks, k, A.MODE_CORRECTED))
 
 
 def mode_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,6 +365,25 @@ def _store(spark: SparkSession, job: str):
     return SnapshotStore(spark, run_folder(spark, job))
 
 
+def _stored(spark: SparkSession, job: str, **outputs: DataFrame) -> DataFrame:
+    """Store the outputs of a job as one committed batch and return the first as stored."""
+    store = _store(spark, job)
+    written = [store.write(table, job, rows) for table, rows in outputs.items()]
+    store.commit(job)
+    return written[0]
+
+
+def _published(spark: SparkSession, job: str, boards: DataFrame) -> DataFrame:
+    """Store the boards, write their CSV reports beside them, and return them."""
+    from reelrank.plans.refresh import publish_reports
+
+    store = _store(spark, job)
+    boards = store.write("boards", job, boards)
+    store.commit(job)
+    publish_reports(boards, f"{store.root}/reports")
+    return boards
+
+
 def scheduled_refresh_cycle(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """One refresh run: fold dumps (counts kept), re-rank, publish three boards.
 

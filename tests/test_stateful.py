@@ -122,3 +122,18 @@ def test_huge_rating_does_not_end_the_job(spark):
 def test_small_share_finds_all_equally_rated_movies(spark):
     keys = spark.range(40_000).select((F.col("id") % 2000).alias("movie_id"))
     assert sketches.heavy_hitters(keys, share=0.0004).count() == 2000
+
+
+def test_jobs_store_what_they_return(spark, data_root, monkeypatch, scratch):
+    """Tables, quarantines and reports can be read back after the job."""
+    d = f"{data_root}/odd"
+    monkeypatch.setattr("reelrank.session.run_folder", lambda _, job: f"{scratch}/{job}")
+    stored = lambda job, table: SnapshotStore(spark, f"{scratch}/{job}").latest(table)
+    assert _rows(jobs.catalog_load(spark, d)) == _rows(jobs.clean_catalog(spark, d))
+    assert stored("catalog_load", "catalog_quarantine").count() == seeds.catalog_quarantine(tables.raw_catalog(spark, d)).count()
+    assert jobs.dump_refresh(spark, d).count() == stored("dump_refresh", "catalog").count()
+    assert _rows(stored("dump_refresh", "dump_rejects")) == _rows(jobs.dump_rejects(spark, d))
+    boards = jobs.leaderboard_reports(spark, d)
+    for board, name in refresh.REPORT_FILES.items():
+        report = spark.read.option("header", True).csv(f"{scratch}/leaderboard_reports/reports/{name}")
+        assert report.count() == boards.where(F.col("board") == board).count()
