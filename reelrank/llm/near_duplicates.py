@@ -230,6 +230,8 @@ def similar_texts(texts: DataFrame, members: DataFrame) -> DataFrame:
     share but near duplicates do.  Then small buckets are compared pair by pair
     across classes, and large ones with random pivots, again and again until a
     round finds no link.
+
+    So a link that only members of large buckets have which never became pivots can be missed.
     """
     links = texts.sparkSession.createDataFrame([], "a long, b long")
     members, shared = _unsettled(members.select("doc", "band", F.col("doc").alias("root")))
