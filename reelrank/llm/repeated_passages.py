@@ -4,8 +4,9 @@ Every window of 50 bytes is filed under the smallest hash among its runs of 20
 bytes, its anchor.  Equal windows have equal anchors, and neighbouring windows
 mostly share one, so a text falls into pieces of about seventeen windows.  Only
 pieces whose anchor occurs in several documents are looked at.  A piece that an
-earlier document has as well goes as a whole; of the others, the windows are
-compared byte by byte.
+earlier document has as well goes as a whole; of the others, the single windows
+are compared.  Pieces are compared by hashes of 128 bits and windows by hashes of
+96 bits, which move less data than the bytes themselves.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.staging import staged
-from reelrank.llm.tokens import Block, blocks, mix
+from reelrank.llm.tokens import PAD, Block, blocks, hash_spans, mix
 
 WINDOW = 50
 ANCHOR = 20
@@ -40,7 +41,7 @@ def _pieces(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
         least = np.minimum(least[:-step], least[step:])
         reach += step
     start = np.arange(len(least))
-    doc = np.searchsorted(block.offsets, start, side="right") - 1
+    doc = np.repeat(np.arange(block.n_docs), np.diff(block.offsets))[: len(least)]
     whole = start + WINDOW <= block.offsets[doc + 1]
     start, doc, least = start[whole], doc[whole], least[whole]
     new = np.ones(len(start), bool)
@@ -61,32 +62,57 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shared_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pieces of each text that have one of the anchors listed for it."""
     for batch in batches:
         for block in blocks(batch.column(1)):
-            own = batch.column(2).slice(block.first, block.n_docs)
+            own = batch.column(3).slice(block.first, block.n_docs)
             of = np.repeat(np.arange(block.n_docs), own.value_lengths().to_numpy(zero_copy_only=False)).astype(np.uint64)
             wanted = mix(own.flatten().to_numpy(zero_copy_only=False).view(np.uint64) + of)
             doc, start, n, anchor = _pieces(block)
             shared = np.isin(mix(anchor + doc.astype(np.uint64)), wanted)
             doc, start, n, anchor = doc[shared], start[shared], n[shared], anchor[shared]
             raw = block.data.tobytes()
+            row = pa.array(block.first + doc)
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0).take(pa.array(block.first + doc)),
-                    pa.array(start - block.offsets[doc]),
-                    pa.array(n),
+                    batch.column(0).take(row),
+                    batch.column(2).take(row),
+                    pa.array((start - block.offsets[doc]).astype(np.int32)),
+                    pa.array(n.astype(np.int32)),
                     pa.array(anchor.view(np.int64)),
                     pa.array([raw[a : a + b + WINDOW - 1] for a, b in zip(start.tolist(), n.tolist())], pa.binary()),
                 ],
-                ["doc", "at", "n", "anchor", "bytes"],
+                ["doc", "version", "at", "n", "anchor", "bytes"],
             )
 
 
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of all windows of each piece."""
+    for batch in batches:
+        n = batch.column(3).to_numpy(zero_copy_only=False).astype(np.int64)
+        data = np.frombuffer(b"".join(batch.column(4).to_pylist()) + bytes(PAD), np.uint8)
+        piece = np.repeat(np.arange(len(n)), n)
+        nth = np.arange(len(piece)) - np.repeat(np.cumsum(n) - n, n)
+        size = n + WINDOW - 1
+        start = (np.cumsum(size) - size)[piece] + nth
+        row = pa.array(piece)
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column(0).take(row),
+                batch.column(1).take(row),
+                pa.array((batch.column(2).to_numpy(zero_copy_only=False)[piece] + nth).astype(np.int32)),
+                pa.array(hash_spans(data, start, start + WINDOW).view(np.int64)),
+                pa.array(hash_spans(data, start, start + WINDOW, seed=1).astype(np.uint32).view(np.int32)),
+            ],
+            ["doc", "version", "at", "window", "check"],
+        )
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Remove the windows listed for each text and count what went."""
     for batch in batches:
         rows = []
-        for text, found in zip(batch.column(1), batch.column(2)):
+        for text, found in zip(batch.column(1), batch.column(3)):
             raw = (text.as_py() or "").encode()
             edges = np.zeros(len(raw) + 1, np.int64)
             for x in found.as_py() or ():
@@ -112,27 +138,29 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
 
     Null counts as empty.  The first of several copies stays whole.  Rows without
     an id, and repeats within one document or among rows of one id, lose nothing.
+    Rows of one id may have different texts; each is cut on its own.
     """
-    texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
+    texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("version"))
     held = texts.where("doc is not null").mapInArrow(_anchors, "doc long, anchors array<long>")
     held = held.select("doc", F.explode(F.array_distinct("anchors")).alias("anchor"))
     several = held.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
     several = staged(several.select("anchor"), "anchors")
     wanted = staged(held.join(several, "anchor").groupBy("doc").agg(F.collect_set("anchor").alias("anchors")), "wanted")
-    pieces = texts.join(wanted, "doc").mapInArrow(_shared_pieces, "doc long, at long, n long, anchor long, bytes binary")
+    piece = "doc long, version long, at int, n int, anchor long, bytes binary"
+    pieces = texts.join(wanted, "doc").select("doc", "text", "version", "anchors").mapInArrow(_shared_pieces, piece)
     pieces = staged(pieces.withColumns({"h1": F.xxhash64("bytes"), "h2": F.xxhash64("bytes", F.lit(1))}), "pieces")
 
     # The smallest holder of each distinct piece stands for all; windows need comparing only among those.
-    owners = pieces.groupBy("anchor", "h1", "h2").agg(F.min("doc").alias("low"))
-    owners = staged(owners, "owners")
-    known = pieces.drop("bytes").join(owners, ["anchor", "h1", "h2"]).where("low < doc").select("doc", "at", "n")
+    owners = staged(pieces.groupBy("anchor", "h1", "h2").agg(F.min("doc").alias("low")), "owners")
     mixed = owners.groupBy("anchor").agg(F.min("low").alias("low1"), F.max("low").alias("high1")).where("low1 < high1").select("anchor")
-    first = pieces.join(mixed, "anchor", "left_semi").join(owners, ["anchor", "h1", "h2"]).where("doc = low")
-    windows = first.select("doc", "at", "bytes", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("i"))
-    windows = staged(windows.select("doc", (F.col("at") + F.col("i")).alias("at"), F.substring("bytes", F.col("i").cast("int") + 1, F.lit(WINDOW)).alias("window")), "windows")
-    lowest = windows.groupBy("window").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
-    partly = windows.join(lowest, "window").where("low < doc").select("doc", "at", F.lit(1).cast("long").alias("n"))
-
-    found = known.unionByName(partly).groupBy("doc").agg(F.collect_list(F.struct("at", "n")).alias("found"))
-    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    return texts.join(staged(found, "found"), "doc", "left").mapInArrow(_cut, schema)
+    known = pieces.drop("bytes").join(owners, ["anchor", "h1", "h2"]).where("low < doc").select("doc", "version", "at", "n")
+    first = pieces.join(owners.join(mixed, "anchor"), ["anchor", "h1", "h2"]).where("doc = low")
+    first = staged(first.select("doc", "version", "at", "n", "bytes"), "firsts")
+    windows = first.mapInArrow(_windows, "doc long, version long, at int, window long, check int")
+    lowest = windows.groupBy("window", "check").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
+    lowest = staged(lowest.select("window", "check", "low"), "windows")
+    partly = windows.join(lowest, ["window", "check"]).where("low < doc").select("doc", "version", "at", F.lit(1).alias("n"))
+
+    found = known.unionByName(partly).groupBy("doc", "version").agg(F.collect_list(F.struct("at", "n")).alias("found"))
+    cut = texts.join(staged(found, "found"), ["doc", "version"], "left").select("doc", "text", "version", "found")
+    return cut.mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

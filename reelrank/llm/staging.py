@@ -6,13 +6,23 @@ from pyspark.sql import DataFrame
 
 from reelrank.session import run_folder
 
+#: Lets Spark delete a query's shuffle files once its result is stored.
+FREE_SHUFFLES_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet below ``spark.checkpoint.dir`` and read it back.
 
     Later steps, and tasks that are repeated after an executor is lost, read the
-    table instead of computing its lineage again.
+    table instead of computing its lineage again.  So the shuffle files behind it
+    are freed at once and do not add up over the steps of a job.
     """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    before = spark.conf.get(FREE_SHUFFLES_CONF)
+    spark.conf.set(FREE_SHUFFLES_CONF, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES_CONF, before)
+    return spark.read.schema(df.schema).parquet(path)

@@ -25,7 +25,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_PAD = 8
+PAD = 8
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -80,14 +80,14 @@ def blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
         last = int(np.searchsorted(offsets, offsets[first] + block_bytes, side="right")) - 1
         last = min(max(last, first + 1), len(column))
         low, high = offsets[first], offsets[last]
-        yield Block(first, np.concatenate([data[low:high], np.zeros(_PAD, np.uint8)]), offsets[first : last + 1] - low)
+        yield Block(first, np.concatenate([data[low:high], np.zeros(PAD, np.uint8)]), offsets[first : last + 1] - low)
         first = last
 
 
 def split_words(block: Block) -> Words:
     """Lower-case A-Z and find the maximal runs of word bytes of each document."""
     data = LOWER[block.data]
-    size = len(data) - _PAD
+    size = len(data) - PAD
     inside = np.zeros(size + 2, dtype=bool)
     inside[1:-1] = WORD_BYTES[data[:size]]
     before, after = inside[:-2].copy(), inside[2:].copy()
@@ -97,14 +97,14 @@ def split_words(block: Block) -> Words:
     start = np.flatnonzero(inside[1:-1] & ~before)
     end = np.flatnonzero(inside[1:-1] & ~after) + 1
     doc = np.searchsorted(block.offsets, start, side="right") - 1
-    return Words(doc, start, end, _hash_spans(data, start, end), block.n_docs)
+    return Words(doc, start, end, hash_spans(data, start, end), block.n_docs)
 
 
-def _hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Hash each byte span, eight bytes at a time."""
-    eight = np.ndarray((len(data) - _PAD + 1,), dtype="<u8", buffer=data, strides=(1,))
+def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, seed: int = 0) -> np.ndarray:
+    """Hash each byte span, eight bytes at a time; ``data`` ends with ``PAD`` spare bytes."""
+    eight = np.ndarray((len(data) - PAD + 1,), dtype="<u8", buffer=data, strides=(1,))
     length = end - start
-    out = mix(length.astype(np.uint64) + _GOLDEN)
+    out = mix(length.astype(np.uint64) + _GOLDEN + np.uint64(seed))
     at = np.arange(len(start))
     done = 0
     while len(at):
