@@ -140,27 +140,37 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     an id, and repeats within one document or among rows of one id, lose nothing.
     Rows of one id may have different texts; each is cut on its own.
     """
-    texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("version"))
+    texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"), F.hash(text_column).alias("version"))
     held = texts.where("doc is not null").mapInArrow(_anchors, "doc long, anchors array<long>")
     held = held.select("doc", F.explode(F.array_distinct("anchors")).alias("anchor"))
     several = held.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
     several = staged(several.select("anchor"), "anchors")
-    wanted = staged(held.join(several, "anchor").groupBy("doc").agg(F.collect_set("anchor").alias("anchors")), "wanted")
-    piece = "doc long, version long, at int, n int, anchor long, bytes binary"
+    wanted = held.join(several.hint("shuffle_hash"), "anchor").groupBy("doc").agg(F.collect_set("anchor").alias("anchors"))
+
+    # A copy of a whole text goes as a whole, so only the first holder of each text is looked into.
+    whole = texts.where("doc is not null and text is not null").select(
+        "doc", "version", F.octet_length("text").alias("size"), F.xxhash64("text").alias("t1"), F.xxhash64("text", F.lit(1)).alias("t2")
+    )
+    whole = staged(whole, "whole")
+    holders = whole.groupBy("t1", "t2").agg(F.min("doc").alias("low"))
+    whole = staged(whole.join(holders, ["t1", "t2"]).select("doc", "version", "size", "low"), "holders")
+    copies = whole.where(f"low < doc and size >= {WINDOW}").select("doc", "version", F.lit(0).alias("at"), (F.col("size") - (WINDOW - 1)).alias("n"))
+    wanted = staged(wanted.join(whole.where("low = doc"), "doc", "left_semi"), "wanted")
+    piece = "doc long, version int, at int, n int, anchor long, bytes binary"
     pieces = texts.join(wanted, "doc").select("doc", "text", "version", "anchors").mapInArrow(_shared_pieces, piece)
     pieces = staged(pieces.withColumns({"h1": F.xxhash64("bytes"), "h2": F.xxhash64("bytes", F.lit(1))}), "pieces")
 
     # The smallest holder of each distinct piece stands for all; windows need comparing only among those.
     owners = staged(pieces.groupBy("anchor", "h1", "h2").agg(F.min("doc").alias("low")), "owners")
     mixed = owners.groupBy("anchor").agg(F.min("low").alias("low1"), F.max("low").alias("high1")).where("low1 < high1").select("anchor")
-    known = pieces.drop("bytes").join(owners, ["anchor", "h1", "h2"]).where("low < doc").select("doc", "version", "at", "n")
+    known = pieces.drop("bytes").join(owners.hint("shuffle_hash"), ["anchor", "h1", "h2"]).where("low < doc").select("doc", "version", "at", "n")
     first = pieces.join(owners.join(mixed, "anchor"), ["anchor", "h1", "h2"]).where("doc = low")
     first = staged(first.select("doc", "version", "at", "n", "bytes"), "firsts")
-    windows = first.mapInArrow(_windows, "doc long, version long, at int, window long, check int")
+    windows = first.mapInArrow(_windows, "doc long, version int, at int, window long, check int")
     lowest = windows.groupBy("window", "check").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
     lowest = staged(lowest.select("window", "check", "low"), "windows")
-    partly = windows.join(lowest, ["window", "check"]).where("low < doc").select("doc", "version", "at", F.lit(1).alias("n"))
+    partly = windows.join(lowest.hint("shuffle_hash"), ["window", "check"]).where("low < doc").select("doc", "version", "at", F.lit(1).alias("n"))
 
-    found = known.unionByName(partly).groupBy("doc", "version").agg(F.collect_list(F.struct("at", "n")).alias("found"))
+    found = copies.distinct().unionByName(known).unionByName(partly).groupBy("doc", "version").agg(F.collect_list(F.struct("at", "n")).alias("found"))
     cut = texts.join(staged(found, "found"), ["doc", "version"], "left").select("doc", "text", "version", "found")
     return cut.mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -114,6 +114,23 @@ def test_repeated_bytes_go_from_later_documents(docs):
     assert b"changed" in bytes(found[3].kept) and remove_repeated_passages(docs.limit(0)).isEmpty()
 
 
+def test_repeated_bytes_equal_brute_force(spark):
+    # Texts made up for this test: copies, shared passages, rows of one id with different texts, non-ASCII, runs of one letter.
+    base = " ".join(f"word{i * i % 97}é" for i in range(60))
+    texts = [(3, base), (1, base[:200]), (5, "x" + base[100:300] + "y"), (7, base), (7, "z" * 130), (8, "z" * 90), (8, base[50:99]), (9, "é" * 24), (9, None), (2, "q" * 50), (4, "q" * 49)]
+    found = remove_repeated_passages(spark.createDataFrame(texts, "doc_id int, text string")).collect()
+    low = {}
+    for doc, text in sorted((d, (t or "").encode()) for d, t in texts):
+        for i in range(len(text) - 49):
+            low.setdefault(text[i : i + 50], doc)
+    expected = []
+    for doc, text in texts:
+        raw = (text or "").encode()
+        gone = {j for i in range(len(raw) - 49) if low[raw[i : i + 50]] < doc for j in range(i, i + 50)}
+        expected.append((doc, len(raw), len(gone), len([j for j in gone if j - 1 not in gone]), bytes(x for j, x in enumerate(raw) if j not in gone)))
+    assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == sorted(expected)
+
+
 def test_licences(docs):
     found = {r.doc_id: r.licenses for r in find_licenses(docs).collect()}
     assert found.pop(8) == ["MIT"] and not any(found.values())
