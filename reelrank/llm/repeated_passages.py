@@ -145,7 +145,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     held = held.select("doc", F.explode(F.array_distinct("anchors")).alias("anchor"))
     several = held.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
     several = staged(several.select("anchor"), "anchors")
-    wanted = held.join(several.hint("shuffle_hash"), "anchor").groupBy("doc").agg(F.collect_set("anchor").alias("anchors"))
+    wanted = held.join(several, "anchor").groupBy("doc").agg(F.collect_set("anchor").alias("anchors"))
 
     # A copy of a whole text goes as a whole, so only the first holder of each text is looked into.
     whole = texts.where("doc is not null and text is not null").select(
@@ -163,13 +163,13 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     # The smallest holder of each distinct piece stands for all; windows need comparing only among those.
     owners = staged(pieces.groupBy("anchor", "h1", "h2").agg(F.min("doc").alias("low")), "owners")
     mixed = owners.groupBy("anchor").agg(F.min("low").alias("low1"), F.max("low").alias("high1")).where("low1 < high1").select("anchor")
-    known = pieces.drop("bytes").join(owners.hint("shuffle_hash"), ["anchor", "h1", "h2"]).where("low < doc").select("doc", "version", "at", "n")
+    known = pieces.drop("bytes").join(owners, ["anchor", "h1", "h2"]).where("low < doc").select("doc", "version", "at", "n")
     first = pieces.join(owners.join(mixed, "anchor"), ["anchor", "h1", "h2"]).where("doc = low")
     first = staged(first.select("doc", "version", "at", "n", "bytes"), "firsts")
     windows = first.mapInArrow(_windows, "doc long, version int, at int, window long, check int")
     lowest = windows.groupBy("window", "check").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
     lowest = staged(lowest.select("window", "check", "low"), "windows")
-    partly = windows.join(lowest.hint("shuffle_hash"), ["window", "check"]).where("low < doc").select("doc", "version", "at", F.lit(1).alias("n"))
+    partly = windows.join(lowest, ["window", "check"]).where("low < doc").select("doc", "version", "at", F.lit(1).alias("n"))
 
     found = copies.distinct().unionByName(known).unionByName(partly).groupBy("doc", "version").agg(F.collect_list(F.struct("at", "n")).alias("found"))
     cut = texts.join(staged(found, "found"), ["doc", "version"], "left").select("doc", "text", "version", "found")
