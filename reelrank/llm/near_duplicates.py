@@ -32,10 +32,8 @@ MIN_SIMILARITY = 0.8
 #: 20 bands of 4 coordinates miss a pair of similarity 0.8 once in 38,000 times.
 BANDS = 20
 BAND_SIZE = 4
-#: Once its closest copies are linked, a bucket of up to this many documents is compared pair by pair ...
+#: Once its closest copies are linked, a bucket of more documents than this is dealt anew before its pairs are compared.
 SMALL_BUCKET = 32
-#: ... and a larger one with this many of its members, drawn anew each round until a round links nothing.
-PIVOTS = 32
 #: So many frequent shingles are told apart when shingles are ordered by rarity; the order affects speed alone.
 COMMON_SHINGLES = 1 << 16
 
@@ -183,6 +181,10 @@ def _rarest(common: np.ndarray):
     """Function over (``doc``, ``shingles``) batches that keeps so many of a document's rarest shingles
     that two documents of the minimum similarity have one of them in common.
 
+    Each comes with the document's ``length`` in shingles and with ``longest``: the
+    length of the longest similar document that has this shingle as its first common
+    one.  Such a document shares none of the rarer shingles, which bounds the overlap.
+
     ``common`` lists frequent shingles, the most frequent first; all others count as rarer.
     """
     order = np.argsort(common)
@@ -197,9 +199,13 @@ def _rarest(common: np.ndarray):
             at = np.searchsorted(known, values)
             by_rarity = np.lexsort((values, np.where(known[at] == values, rank[at], 0), doc))
             place = np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)
-            needed = counts - np.ceil(MIN_SIMILARITY * counts - 1e-6).astype(np.int64) + 1
-            kept = place < needed[doc]
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(doc[kept])), pa.array(values[by_rarity][kept])], ["doc", "band"])
+            length = counts[doc]
+            longest = np.floor((length - place) * (1 + 1 / MIN_SIMILARITY) - length + 1e-6).astype(np.int64)
+            kept = longest >= MIN_SIMILARITY * length - 1e-6
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(doc[kept])), *(pa.array(x[kept]) for x in (values[by_rarity], length, longest))],
+                ["doc", "band", "length", "longest"],
+            )
 
     return keep
 
@@ -212,11 +218,11 @@ def _by_rare_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
     sets = staged(sets.join(members.select("doc").distinct(), "doc", "left_semi"), "crowded")
     counts = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
     common = counts.where(F.col("count") > SMALL_BUCKET).orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).collect()
-    return sets.mapInArrow(_rarest(np.array([x.shingle for x in common], np.int64)), "doc long, band long")
+    return sets.mapInArrow(_rarest(np.array([x.shingle for x in common], np.int64)), "doc long, band long, length long, longest long")
 
 
 def similar_texts(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """Links (``a``, ``b``) between documents of similarity 0.8 or more that share a band.
+    """Links (``a``, ``b``) that connect all documents of similarity 0.8 or more that share a band.
 
     At first every member of a bucket is compared with one alone: the member that
     meets the most documents over all its buckets, which in a group of near copies
@@ -225,13 +231,11 @@ def similar_texts(texts: DataFrame, members: DataFrame) -> DataFrame:
     bucket whose members are all connected is done, since further links in it
     would join nothing new.
 
-    Large buckets that are left mostly hold texts around one common passage.
-    Their members are dealt anew by their rarest shingles, which such texts do not
-    share but near duplicates do.  Then small buckets are compared pair by pair
-    across classes, and large ones with random pivots, again and again until a
-    round finds no link.
-
-    So a link that only members of large buckets have which never became pivots can be missed.
+    Small buckets that are left are compared pair by pair across classes.  Large
+    ones mostly hold texts around one common passage.  Their members are dealt anew
+    by their rarest shingles, which such texts do not share but near duplicates do.
+    There too every pair across classes is compared, unless the lengths of the two
+    texts and the place of the shared shingle rule out that they are similar.
     """
     links = texts.sparkSession.createDataFrame([], "a long, b long")
     members, shared = _unsettled(members.select("doc", "band", F.col("doc").alias("root")))
@@ -240,35 +244,38 @@ def similar_texts(texts: DataFrame, members: DataFrame) -> DataFrame:
     wanted = members.select("doc").distinct()
     sets = staged(texts.join(wanted, "doc", "left_semi").mapInArrow(_shingle_sets, "doc long, shingles array<int>"), "shingles")
     met = members.groupBy("doc").agg(F.sum("size").alias("met"))
-    pivots = members.join(met, "doc").groupBy("band").agg(F.max(F.struct("met", "doc", "root")).alias("pivot"))
-    turn = 0
-    while shared:
-        pairs = members.join(pivots, "band").where("root <> pivot.root")
-        pairs = pairs.select(F.least("doc", "pivot.doc").alias("a"), F.greatest("doc", "pivot.doc").alias("b")).distinct()
-        found = staged(_similar(pairs, sets), "similar")
-        if found.isEmpty() and turn:
-            break
-        links, turn = links.unionByName(found), turn + 1
-        roots = connected_components(links)
-        if turn == 1:
-            members, shared = _unsettled(_rooted(members, roots))
-            crowded = members.where(F.col("size") > SMALL_BUCKET)
-            if not crowded.isEmpty():
-                finer = _by_rare_shingles(crowded, sets)
-                members = members.where(F.col("size") <= SMALL_BUCKET).select("doc", "band").unionByName(finer)
-                members, shared = _unsettled(_rooted(members, roots))
-        else:
-            members, shared = _unsettled(_rooted(members.where(F.col("size") > SMALL_BUCKET), roots))
-        draw = F.xxhash64("doc", F.lit(turn))
-        group = F.when(F.col("size") <= SMALL_BUCKET, F.col("doc")).otherwise(F.pmod(draw, F.lit(PIVOTS)))
-        pivots = members.groupBy("band", group.alias("group")).agg(F.min_by(F.struct("doc", "root"), draw).alias("pivot")).drop("group")
-    return links
+    centres = members.join(met, "doc").groupBy("band").agg(F.max(F.struct("met", "doc", "root")).alias("centre"))
+    pairs = members.join(centres, "band").where("root <> centre.root")
+    links = staged(_similar(_distinct_pairs(pairs, "doc", "centre.doc"), sets), "similar")
+    roots = connected_components(links)
+    members, shared = _unsettled(_rooted(members, roots))
+    if not shared:
+        return links
+    small = members.where(F.col("size") <= SMALL_BUCKET)
+    pairs = _distinct_pairs(small.alias("x").join(small.alias("y"), "band").where("x.doc < y.doc and x.root <> y.root"), "x.doc", "y.doc")
+    crowded = members.where(F.col("size") > SMALL_BUCKET)
+    if not crowded.isEmpty():
+        pairs = pairs.unionByName(_pairs_in_reach(_rooted(_by_rare_shingles(crowded, sets), roots))).distinct()
+    return links.unionByName(staged(_similar(pairs, sets), "similar"))
+
+
+def _pairs_in_reach(members: DataFrame) -> DataFrame:
+    """Pairs across classes that share a rare shingle and can be similar by their lengths and its place in both."""
+    members = staged(members, "members")
+    # The shorter text of a pair must reach its own length at least, which few texts around a common passage do.
+    shorter = members.where("longest >= length").alias("x")
+    within = "y.length between x.length and x.longest and x.length <= y.longest and x.root <> y.root"
+    return _distinct_pairs(shorter.join(members.alias("y"), "band").where(within), "x.doc", "y.doc")
+
+
+def _distinct_pairs(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    return pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
 
 
 def _rooted(members: DataFrame, roots: DataFrame) -> DataFrame:
     """Members with the component that each belongs to by now."""
-    found = members.select("doc", "band").join(roots, F.col("doc") == F.col("node"), "left")
-    return found.select("doc", "band", F.coalesce("root", "doc").alias("root"))
+    found = members.drop("root", "size").join(roots, F.col("doc") == F.col("node"), "left")
+    return found.withColumn("root", F.coalesce("root", "doc")).drop("node")
 
 
 def _unsettled(members: DataFrame) -> tuple[DataFrame, bool]:

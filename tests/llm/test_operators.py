@@ -10,7 +10,7 @@ import pytest
 from reelrank.llm.decontamination import benchmark_overlap
 from reelrank.llm.licenses import find_licenses
 from reelrank.llm.mixing import mix_sources
-from reelrank.llm.near_duplicates import dart_signatures, near_duplicate_classes
+from reelrank.llm.near_duplicates import dart_signatures, near_duplicate_classes, similar_texts
 from reelrank.llm.personal_data import find_personal_data, mask_personal_data, personal_data_spans
 from reelrank.llm.quality_model import score_quality
 from reelrank.llm.quality_rules import judge_quality
@@ -46,6 +46,19 @@ def test_near_copies_share_a_class(docs):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_a_lone_link_in_a_large_family_is_found(spark):
+    # Made up for this test: texts around one template with three of 201 passages, no two of which any two texts share, but for one pair.
+    def text(*passages):
+        frame = [" ".join(f"t{n}x{i}" for i in range(15)) for n in range(4)]
+        return " ".join(x for n, f in enumerate(frame) for x in (f, *(f"p{n}x{k} q{n}x{k}" for k in passages[n : n + 1])))
+
+    rows = [(i * 67 + j, text(i, j, (i + j) % 67)) for i in range(67) for j in range(67)]
+    rows += [(4724, text(*divmod(1166, 67))), (9999, "alone")]
+    texts = spark.createDataFrame(rows, "doc long, text string").repartition(4)
+    found = similar_texts(texts, texts.selectExpr("doc", "0L as band")).collect()
+    assert [tuple(r) for r in found] == [(1166, 4724)]
+
+
 def test_signatures_agree_as_often_as_weighted_sets_overlap():
     element = mix(np.arange(400, dtype=np.uint64))
     weight = np.concatenate([np.full(300, 1.5), np.full(300, 1.0)])
