@@ -1,7 +1,7 @@
 """Licence notices found by their sentences.
 
-Every sentence of a text is normalised and looked up among the sentences that
-licence notices are made of.  What remains of a text is a short sequence of
+A text is normalised and searched for the sentences that licence notices are made
+of.  They begin and end at a break, and may be wrapped over several lines.  What remains of a text is a short sequence of
 sentence numbers, in which ordered rules recognise whole notices.  An earlier
 rule takes its sentences away from later ones, so a full notice is never also
 reported as the shorter one that it starts with.
@@ -31,18 +31,29 @@ SENTENCES = (
     "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "this source code form is subject to the terms of the mozilla public license v 2 0",
     "all rights reserved",
+    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software"
+    " to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense"
+    " and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"
+    " as published by the free software foundation either version 3 of the license or at your option any later version",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"
+    " as published by the free software foundation either version 2 of the license or at your option any later version",
 )
 
 #: Licences by the numbers of the sentences that must follow each other, the most specific first.
 RULES = (
     ("Apache-2.0", (1, 2, 3)),
     ("Apache-2.0", (1, 2)),
+    ("MIT", (17, 6)),
     ("MIT", (5, 6)),
     ("BSD", (13, 14)),
     ("Apache-2.0", (0,)),
     ("Apache-2.0", (1,)),
     ("MIT", (4,)),
+    ("MIT", (17,)),
     ("MIT", (5,)),
+    ("GPL-3.0", (18,)),
+    ("GPL-2.0", (19,)),
     ("GPL-3.0", (7,)),
     ("GPL", (8,)),
     ("CC-BY-NC-4.0", (9,)),
@@ -54,8 +65,8 @@ RULES = (
     ("proprietary", (16,)),
 )
 
-_LONGEST = max(map(len, SENTENCES))
-_SENTENCE_ENDS = r"(?<=[.!?;])[\x20\t\r]+|\n+"
+#: A known sentence between two breaks; breaks inside it, as after "v." or at the end of a line, do not matter.
+_KNOWN = r"(?<=\n)(?:" + "|".join(sorted(SENTENCES, key=len, reverse=True)).replace(" ", r"[ \n]") + r")(?=\n)"
 
 
 def _sequence(ids) -> str:
@@ -65,19 +76,20 @@ def _sequence(ids) -> str:
 def _numbers(text: Column) -> Column:
     """The known sentences of a text in order, written like ``<5><6>``."""
     known = F.create_map(*(F.lit(x) for i, sentence in enumerate(SENTENCES) for x in (sentence, _sequence([i]))))
-    plain = lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " "))
-    # Far longer sentences than the known ones cannot match and need no normalising.
-    short = F.filter(F.split(text, _SENTENCE_ENDS), lambda s: F.char_length(s).between(8, 2 * _LONGEST) & s.rlike("(?i)licen|reserved|permi|softw|redistrib"))
-    return F.array_join(F.array_compact(F.transform(short, lambda s: F.try_element_at(known, plain(s)))), "")
+    broken = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text), F.lit("\n")), r"[.!?;:](?=\s)", "\n")
+    plain = F.regexp_replace(F.regexp_replace(broken, r"[^a-z0-9\n]+", " "), r" ?\n[ \n]*", "\n")
+    found = F.transform(F.regexp_extract_all(plain, F.lit(_KNOWN), F.lit(0)), lambda s: F.element_at(known, F.translate(s, "\n", " ")))
+    # Every known sentence has one of these words, and most texts have none.
+    return F.when(text.rlike("(?i)licen|reserved|permi|redistrib"), F.array_join(found, "")).otherwise("")
 
 
 def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Licences that each text declares, one row per row of ``docs``.
 
     Returns ``doc_id``, ``licenses`` (distinct names, in the order of the rules)
-    and ``sentences`` (the number of known licence sentences).  Sentences end at
-    line breaks and after ``.``, ``!``, ``?`` and ``;``; case and punctuation do
-    not matter.  Null and empty texts declare nothing.
+    and ``sentences`` (the number of known licence sentences).  Sentences begin
+    and end at line breaks or after ``.``, ``!``, ``?``, ``;`` and ``:``; case,
+    punctuation and line breaks within them do not matter.  Null and empty texts declare nothing.
     """
     rules = F.array(*(F.struct(F.lit(name).alias("name"), F.lit(_sequence(ids)).alias("ids")) for name, ids in RULES))
     found = F.aggregate(
