@@ -8,7 +8,8 @@ of words constant, so a source misses its target by less than one document,
 while every document keeps its expected number of copies.
 
 Duels run in groups of bounded size; the one undecided document that each group
-leaves meets the others in a tree of further groups.
+leaves meets the others in a tree of further groups.  Documents that lost in a
+source's first group come along, so that the last round can fill what is missing.
 """
 
 from __future__ import annotations
@@ -121,11 +122,13 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     while True:
         last = n_groups <= 1
         done = staged(todo.groupBy("source", "group").applyInPandas(_last_duels if last else _duels, rated.schema), "duels")
-        part = done if last else done.where("share in (0, 1)")
+        # Losers of the first group, at most about one group per source, are held back to fill the remainder.
+        over = F.lit(last) | (F.col("share") == 1) | ((F.col("share") == 0) & (F.col("group") > 0))
+        part = done.where(over)
         settled = part if settled is None else settled.unionByName(part)
         if last:
             break
-        todo = done.where("share not in (0, 1)").withColumn("group", F.floor(F.col("group") / FAN_IN))
+        todo = done.where(~over).withColumn("group", F.floor(F.col("group") / FAN_IN))
         n_groups = -(-n_groups // FAN_IN)
     copies = (F.col("whole") + F.col("share").cast("int")).alias("copies")
     columns = ["doc_id", "source", "size", "source_size", "target"]

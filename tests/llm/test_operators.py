@@ -100,6 +100,15 @@ def test_mix_meets_targets_and_repeats(docs):
     assert mix_sources(docs.limit(0)).isEmpty()
 
 
+def test_small_sources_meet_targets_beside_a_large_one(spark):
+    # Made up for this test: ten small sources with one very long text each, and one of more documents than a group of duels takes.
+    rows = [(i, "a " * 10, "large") for i in range(5000)]
+    rows += [(10_000 + 1000 * s + i, "a " * (600 if i == 0 else 10), f"small{s}") for s in range(10) for i in range(300)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    taken = mixed.groupBy("source", "target").count().join(mixed.selectExpr("source", "copies * size as n").groupBy("source").sum("n"), "source")
+    assert all(r.target - 10 <= r["sum(n)"] <= r.target + 1e-6 for r in taken.collect())
+
+
 def test_quality_rules_count_exactly(docs):
     found = {r.doc_id: r for r in judge_quality(docs).collect()}
     assert found[1].kept and found[4].kept and not found[5].kept and not found[10].kept
