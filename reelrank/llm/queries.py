@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.llm.byte_pairs import build_lexicon, decode_ids, encode_texts
 from reelrank.llm.decontamination import benchmark_overlap
 from reelrank.llm.licenses import find_licenses
 from reelrank.llm.mixing import mix_sources
 from reelrank.llm.near_duplicates import near_duplicate_classes as _near_duplicate_classes
+from reelrank.llm.periodic_runs import collapse_periodic_runs
 from reelrank.llm.personal_data import BASE_KINDS, KINDS, personal_data_spans
 from reelrank.llm.quality_model import score_quality
 from reelrank.llm.quality_rules import judge_quality
+from reelrank.llm.ranked_search import best_documents
 from reelrank.llm.repeated_passages import remove_repeated_passages
 from reelrank.llm.toxicity import score_toxicity
 from reelrank.llm.url_filter import judge_urls
@@ -102,3 +107,36 @@ def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses as a repeat of earlier ones, with a digest of the rest."""
     cut = remove_repeated_passages(table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Periodic runs of each text: their number, the longest one, and digests of all runs and of the collapsed text."""
+    found = collapse_periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda x: F.struct(x["length"], -x["start"], -x["period"])))
+    written = F.transform("runs", lambda x: F.concat(F.concat_ws(",", x["start"], x["length"], x["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("_longest"),
+        F.sha2(F.concat_ws("", written), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    ).select(
+        "doc_id", "n_runs", (-F.col("_longest.col2")).alias("start"), F.col("_longest.length"), (-F.col("_longest.col3")).alias("period"),
+        F.expr("1000 * _longest.length div -_longest.col3").alias("exponent_milli"), "runs_sha256", "collapsed_sha256",
+    )
+
+
+def token_ids(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Tokens of each document, with digests of their ids and of the text that these decode to.
+
+    The tokenizer is ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names, unless another is given.
+    """
+    docs = table(spark, data_dir, "documents")
+    lexicon = build_lexicon(docs, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    both = decode_ids(encode_texts(docs, lexicon), lexicon)
+    return both.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return best_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))

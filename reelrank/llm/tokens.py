@@ -21,7 +21,12 @@ WORD_BYTES[ord("0") : ord("9") + 1] = True
 WORD_BYTES[ord("a") : ord("z") + 1] = True
 WORD_BYTES[0x80:] = True
 
-LOWER = np.arange(256, dtype=np.uint8)
+#: Bytes that belong to words where only blanks part them.
+FILLED_BYTES = np.ones(256, dtype=bool)
+FILLED_BYTES[[0x20, *range(0x09, 0x0E)]] = False
+
+AS_WRITTEN = np.arange(256, dtype=np.uint8)
+LOWER = AS_WRITTEN.copy()
 LOWER[ord("A") : ord("Z") + 1] += 32
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -84,12 +89,12 @@ def blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
         first = last
 
 
-def split_words(block: Block) -> Words:
-    """Lower-case A-Z and find the maximal runs of word bytes of each document."""
-    data = LOWER[block.data]
+def split_words(block: Block, word_bytes: np.ndarray = WORD_BYTES, letters: np.ndarray = LOWER) -> Words:
+    """Map bytes by ``letters`` (by default A-Z to lower case) and find the maximal runs of word bytes of each document."""
+    data = letters[block.data]
     size = len(data) - PAD
     inside = np.zeros(size + 2, dtype=bool)
-    inside[1:-1] = WORD_BYTES[data[:size]]
+    inside[1:-1] = word_bytes[data[:size]]
     before, after = inside[:-2].copy(), inside[2:].copy()
     bounds = block.offsets[(block.offsets > 0) & (block.offsets < size)]
     before[bounds] = False
