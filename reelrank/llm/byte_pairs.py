@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import math
 import re
 import unicodedata
 import uuid
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from reelrank.llm.staging import staged
 from reelrank.llm.tokens import Block, blocks, hash_spans
 from reelrank.session import run_folder
 from reelrank.sources.files import write_bytes
@@ -34,6 +36,8 @@ from reelrank.sources.files import write_bytes
 #: Words in the lexicon at most, and bytes in each of them; all others are merged when met.
 LEXICON_WORDS = 1 << 16
 LEXICON_BYTES = 32
+#: Tokens decoded together, about.
+DECODED_AT_ONCE = 1 << 17
 #: After so many common steps, words that still merge are finished one by one.
 COMMON_STEPS = 24
 
@@ -323,6 +327,18 @@ def _word_counts(classes: np.ndarray, specials: re.Pattern | None) -> Callable:
     return run
 
 
+def _most_frequent(counts: DataFrame, words: int) -> DataFrame:
+    """Words from the lowest frequency on that ``words`` of them reach at most, give or take a twelfth."""
+    level = F.floor(8 * F.log2("n"))
+    taken, lowest = 0, math.inf
+    for r in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):  # 512 levels at most
+        taken += r["count"]
+        if taken > words:
+            break
+        lowest = r.level
+    return counts.where(level >= lowest)
+
+
 def build_lexicon(docs: DataFrame, tokenizer_file: str, text_column: str = "text", words: int = LEXICON_WORDS) -> str:
     """Write the vocabulary and a lexicon of the most frequent words of all texts to one file.
 
@@ -330,14 +346,14 @@ def build_lexicon(docs: DataFrame, tokenizer_file: str, text_column: str = "text
     tokenizers library.  The file lies in the session's shared folder and is sent
     to every executor.  Returns its name, which :func:`encode_texts` and
     :func:`decode_ids` take.  Which words it holds changes speed, never results;
-    without any text it holds none.
+    words that occur once are left out.
     """
     spark = docs.sparkSession
     parts = _vocabulary(tokenizer_file)
     spelled = docs.select(F.col(text_column).alias("text"))
-    counts = spelled.mapInArrow(_word_counts(parts["classes"], _pattern(parts)), "word binary, n bigint")
-    frequent = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(words)
-    listed = sorted(bytes(r.word) for r in frequent.select("word").collect())
+    found = spelled.mapInArrow(_word_counts(parts["classes"], _pattern(parts)), "word binary, n bigint")
+    counts = staged(found.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"), "word-counts")
+    listed = sorted(bytes(r.word) for r in _most_frequent(counts, words).select("word").collect())
     ids, size = Merger(parts).merge(listed)
     parts |= minimal_transducer(listed) | {"id_ends": _offsets(size), "ids": ids}
     sizes = np.array([len(parts[name]) for name in _SECTIONS])
@@ -400,13 +416,18 @@ def _decoder(name: str) -> Callable:
         lexicon = _mapped(name)
         ends, spelled = lexicon["token_ends"], lexicon["token_bytes"].astype(np.uint8)
         for batch in batches:
-            places, size = _gather(ends, batch.column(1).flatten().to_numpy(zero_copy_only=False))
-            raw = spelled[places].tobytes()
-            tokens = np.append(0, np.cumsum(size))
-            lengths = batch.column(1).value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            cuts = tokens[np.append(0, np.cumsum(lengths))].tolist()
-            texts = pa.array([raw[a:b].decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["doc_id", "ids", "text"])
+            tokens = np.append(0, np.cumsum(batch.column(1).value_lengths().fill_null(0).to_numpy(zero_copy_only=False)))
+            first = 0
+            while first < len(batch):
+                # A few texts at a time, since every byte of theirs takes several words of memory.
+                last = max(int(np.searchsorted(tokens, tokens[first] + DECODED_AT_ONCE, side="right")) - 1, first + 1)
+                part = batch.slice(first, last - first)
+                places, size = _gather(ends, part.column(1).flatten().to_numpy(zero_copy_only=False))
+                raw = spelled[places].tobytes()
+                cuts = np.append(0, np.cumsum(size))[tokens[first : last + 1] - tokens[first]].tolist()
+                texts = pa.array([raw[a:b].decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])], pa.string())
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], ["doc_id", "ids", "text"])
+                first = last
 
     return run
 
