@@ -21,6 +21,10 @@ WIDE_INT = T.DecimalType(38, 0)
 
 #: Ratings from this size on have no exact sum; doubles of that size hold no decimals either.
 EXACT_BELOW = 1e15
+#: Largest mean that the catalog's column holds, in cents.
+MAX_MEAN_CENTS = 999
+#: A batch mean from this size on cannot be blended into a mean that fits, whatever the stored count.
+BLENDED_BELOW = 1e12
 
 
 def exact_decimal(c: Column) -> Column:
@@ -28,6 +32,21 @@ def exact_decimal(c: Column) -> Column:
     return F.when(F.abs(c) < EXACT_BELOW, c.cast(EXACT))
 
 
+def has_exact_decimal(c: Column) -> Column:
+    """Whether :func:`exact_decimal` keeps every digit: the rating is not too large and has twelve decimals at most."""
+    return F.coalesce(exact_decimal(c).cast(T.DoubleType()) == c, F.lit(False))
+
+
+def sum_parts(c: Column) -> tuple[Column, Column]:
+    """Two aggregates that add up to the sum of all ratings: an exact one, and a DOUBLE one of ratings without exact decimals."""
+    return F.sum(F.when(has_exact_decimal(c), exact_decimal(c))), F.sum(F.when(~has_exact_decimal(c), c))
+
+
+def total(exact: Column, rest: Column) -> Column:
+    """The sum of :func:`sum_parts` as DOUBLE; exact where all ratings have exact decimals."""
+    return F.coalesce(exact.cast(T.DoubleType()) + rest, exact.cast(T.DoubleType()), rest)
+
+
 def floor_div(a: Column, b: Column) -> Column:
     """Exact ``floor(a / b)`` for a non-negative decimal ``a`` and positive ``b``.
 

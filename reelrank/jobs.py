@@ -161,15 +161,10 @@ def dump_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_messages_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed dump ratings serialized as flat JSON messages."""
-    s = scanned_dumps(spark, data_dir)
-    return s.select(
-        "dump_file",
-        "line_no",
-        codecs.encode_rating_json(F.col("movie_id"), F.col("title"), F.col("rating"), F.col("rating_old")).alias(
-            "value"
-        ),
-    )
+    """Publish parsed dump ratings as flat JSON messages."""
+    value = codecs.encode_rating_json(F.col("movie_id"), F.col("title"), F.col("rating"), F.col("rating_old"))
+    messages = scanned_dumps(spark, data_dir).select("dump_file", "line_no", value.alias("value"))
+    return _sent(spark, "encode_messages_json", messages, ["dump_file", "line_no"])
 
 
 def approx_distinct_movies_per_dump(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +206,7 @@ def dump_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     from reelrank.plans.refresh import run_dump_refresh
 
     return run_dump_refresh(
-        spark, tables.raw_dump_lines(spark, data_dir), clean_catalog(spark, data_dir), _store(spark, "dump_refresh"), A.MODE_REFERENCE
+        tables.raw_dump_lines(spark, data_dir), clean_catalog(spark, data_dir), _store(spark, "dump_refresh"), A.MODE_REFERENCE
     )
 
 
@@ -220,7 +215,7 @@ def dump_refresh_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     from reelrank.plans.refresh import run_dump_refresh
 
     return run_dump_refresh(
-        spark, tables.raw_dump_lines(spark, data_dir), clean_catalog(spark, data_dir), _store(spark, "dump_refresh_corrected"), A.MODE_CORRECTED
+        tables.raw_dump_lines(spark, data_dir), clean_catalog(spark, data_dir), _store(spark, "dump_refresh_corrected"), A.MODE_CORRECTED
     )
 
 
@@ -346,10 +341,8 @@ def profile_sample(spark: SparkSession, data_dir: str, n: int | None = None, see
 
 
 def rating_producer(spark: SparkSession, data_dir: str, n: int | None = None, seed: int = 42) -> DataFrame:
-    """Seeded synthetic rating messages ready to publish."""
-    return sampling.rating_messages(spark, clean_catalog(spark, data_dir), n, seed)
-
-
+    """Publish seeded synthetic rating messages."""
+    return _sent(spark, "rating_producer", sampling.rating_messages(spark, clean_catalog(spark, data_dir), n, seed), ["msg_seq"])
 
 
 # --------------------------------------------------------------------------
@@ -373,6 +366,14 @@ def _stored(spark: SparkSession, job: str, **outputs: DataFrame) -> DataFrame:
     return written[0]
 
 
+def _sent(spark: SparkSession, job: str, messages: DataFrame, order: list[str]) -> DataFrame:
+    """Store messages and publish the value of each once, in the given order."""
+    store = _store(spark, job)
+    messages = store.write("messages", job, messages)
+    topic.publish(messages, order, store, job)
+    return messages
+
+
 def _published(spark: SparkSession, job: str, boards: DataFrame) -> DataFrame:
     """Store the boards, write their CSV reports beside them, and return them."""
     from reelrank.plans.refresh import publish_reports
@@ -393,7 +394,7 @@ def scheduled_refresh_cycle(spark: SparkSession, data_dir: str, k: int = 10) ->
     from reelrank.plans.refresh import run_refresh_cycle
 
     return run_refresh_cycle(
-        spark, tables.raw_dump_lines(spark, data_dir), clean_catalog(spark, data_dir), clean_ranks(spark, data_dir),
+        tables.raw_dump_lines(spark, data_dir), clean_catalog(spark, data_dir), clean_ranks(spark, data_dir),
         _store(spark, "scheduled_refresh_cycle"), A.MODE_REFERENCE, k=k,
     )
 
@@ -403,7 +404,7 @@ def scheduled_refresh_cycle_corrected(spark: SparkSession, data_dir: str, k: int
     from reelrank.plans.refresh import run_refresh_cycle
 
     return run_refresh_cycle(
-        spark, tables.raw_dump_lines(spark, data_dir), clean_catalog(spark, data_dir), clean_ranks(spark, data_dir),
+        tables.raw_dump_lines(spark, data_dir), clean_catalog(spark, data_dir), clean_ranks(spark, data_dir),
         _store(spark, "scheduled_refresh_cycle_corrected"), A.MODE_CORRECTED, k=k,
     )
 
@@ -418,14 +419,55 @@ def seed_bootstrap(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
 
 
 def sequential_dump_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog after applying dump files one at a time in write-time order.
+    """The catalog after applying dump files one at a time in write-time order, a snapshot after each."""
+    from reelrank.plans.refresh import run_sequential_refresh
+
+    return run_sequential_refresh(tables.raw_dump_lines(spark, data_dir), clean_catalog(spark, data_dir), _store(spark, "sequential_dump_refresh"))
+
+
+def _rank_history(spark: SparkSession, data_dir: str, job: str):
+    from reelrank.plans.history import run_rank_history
+
+    store = _store(spark, job)
+    run_rank_history(tables.raw_dump_lines(spark, data_dir), clean_catalog(spark, data_dir), clean_ranks(spark, data_dir), store)
+    return store.appended("history"), store.appended("refreshes")
+
+
+def rank_history(spark: SparkSession, data_dir: str, days: int = 1) -> DataFrame:
+    """Positions of every movie in every half-hourly refresh, with the movement over ``days`` days."""
+    from reelrank.plans.history import with_movement
+
+    return with_movement(*_rank_history(spark, data_dir, "rank_history"), days)
+
+
+def board_stays(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """When each movie entered and left the first ``k`` places, over all refreshes."""
+    from reelrank.plans import history
+
+    return history.board_stays(*_rank_history(spark, data_dir, "board_stays"), k)
+
+
+def seed_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the CSV exports of catalog and ranks into typed tables, and return them joined."""
+    from reelrank.plans.bootstrap import run_seed_files_load
+
+    return run_seed_files_load(tables.raw_seed_lines(spark, data_dir), _store(spark, "seed_files_load"))
+
+
+def deviation_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the spread of the dump batch into the stored deviations, and store the next catalog."""
+    catalog = clean_catalog(spark, data_dir)
+    store = _store(spark, "deviation_refresh")
+    merged = store.write("deviations", "batch", A.merged_deviations(A.rating_stats(_dump_ratings(spark, data_dir), unrounded=True), catalog))
+    store.write("catalog", "batch", A.apply_deviations(catalog, merged))
+    store.commit("batch")
+    return merged
 
-    Computed as one distributed fold per movie; the operational job that
-    commits a snapshot per file is :func:`reelrank.plans.refresh.run_sequential_refresh`.
-    """
-    from reelrank.plans.refresh import sequential_file_refresh
 
-    return sequential_file_refresh(clean_catalog(spark, data_dir), tables.raw_dump_lines(spark, data_dir))
+def landing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies whose ratings on the topic and in the dump files do not pair up."""
+    landed = scanned_dumps(spark, data_dir).withColumnRenamed("rating_old", "old_rating")
+    return audits.unpaired_ratings(decoded_messages(spark, data_dir), landed)
 
 
 def land_dump_files(spark: SparkSession, data_dir: str, lines: int = 50_000) -> DataFrame:

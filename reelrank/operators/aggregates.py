@@ -13,7 +13,7 @@ group, meet the catalog in an equi-join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,14 +41,15 @@ def _check_mode(mode: str) -> None:
         raise ValueError(f"mode must be '{MODE_REFERENCE}' or '{MODE_CORRECTED}', not {mode!r}")
 
 
-def rating_stats(ratings: DataFrame, keys: tuple[str, ...] = ("movie_id", "title")) -> DataFrame:
+def rating_stats(ratings: DataFrame, keys: tuple[str, ...] = ("movie_id", "title"), unrounded: bool = False) -> DataFrame:
     """Mean, sample standard deviation and count of ratings per group.
 
     ``rating_count`` counts non-NULL ratings; groups without any are dropped.
     ``mean_rating`` is the exact decimal sum over the count, rounded half away
     from zero to two decimals; ``std_rating`` is the sample deviation rounded
     the same way, NULL for a single rating.  Out-of-range ratings count as
-    given.
+    given.  With ``unrounded``, ``exact_mean`` and ``variance`` (divisor: the
+    count) come as well.
     """
     grouped = ratings.groupBy(*keys).agg(
         F.count("rating").alias("rating_count"),
@@ -56,6 +57,7 @@ def rating_stats(ratings: DataFrame, keys: tuple[str, ...] = ("movie_id", "title
         F.stddev_samp("rating").alias("_std"),
         F.avg("rating").alias("_mean"),
         F.max(F.abs("rating")).alias("_largest"),
+        *([F.var_pop("rating").alias("variance")] if unrounded else []),
     )
     exact = R.cents_to_double(R.mean_cents(F.col("_sum"), F.col("rating_count")))
     return grouped.where(F.col("rating_count") > 0).select(
@@ -63,6 +65,7 @@ def rating_stats(ratings: DataFrame, keys: tuple[str, ...] = ("movie_id", "title
         F.when(F.col("_largest") < R.EXACT_BELOW, exact).otherwise(F.col("_mean")).alias("mean_rating"),
         F.when(F.col("rating_count") > 1, R.round2_double(F.col("_std"))).alias("std_rating"),
         F.col("rating_count").cast(T.LongType()),
+        *([F.col("_mean").alias("exact_mean"), "variance"] if unrounded else []),
     )
 
 
@@ -71,30 +74,72 @@ def batch_stats(ratings: DataFrame) -> DataFrame:
     return rating_stats(ratings).select(*STATS_COLUMNS)
 
 
+def _matched(stats: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Batch groups with the catalog row of the same id and title, and the blended mean in cents, NULL if it is huge."""
+    cat = catalog.select("movie_id", "title", "avg_rating", "rating_std", "count")
+    blendable = F.when(F.abs("mean_rating") < R.BLENDED_BELOW, F.col("mean_rating"))
+    cents = R.blend_cents(F.col("avg_rating"), F.col("count"), R.double_to_cents(blendable), F.col("rating_count"))
+    return stats.join(cat, ["movie_id", "title"], "inner").withColumn("_cents", cents)
+
+
+def _fits() -> Column:
+    return F.coalesce(F.abs("_cents") <= R.MAX_MEAN_CENTS, F.lit(False))
+
+
+def unfit_groups(stats: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Matched batch groups whose blended mean does not fit the catalog's column; a refresh leaves them out."""
+    return _matched(stats, catalog).where(~_fits()).select(*STATS_COLUMNS, "avg_rating", "count")
+
+
 def blend(stats: DataFrame, catalog: DataFrame) -> DataFrame:
     """Blend matched batch groups into the stored means.
 
     A group matches the catalog row with the same id and exactly the same
     title (a NULL stored title matches nothing).  A NULL stored mean or count
-    gives the stored side zero weight.
+    gives the stored side zero weight.  Groups of :func:`unfit_groups` are left out.
     """
-    cat = catalog.select("movie_id", "title", "avg_rating", "count")
-    joined = stats.join(cat, ["movie_id", "title"], "inner")
     n_eff = R.effective_count(F.col("avg_rating"), F.col("count"))
-    b_cents = R.double_to_cents(F.col("mean_rating"))
-    new_cents = R.blend_cents(F.col("avg_rating"), F.col("count"), b_cents, F.col("rating_count"))
-    return joined.select(
+    return _matched(stats, catalog).where(_fits()).select(
         "movie_id",
         "title",
         "avg_rating",
         "count",
         "mean_rating",
         "rating_count",
-        R.cents_to_decimal(new_cents).alias("new_avg_rating"),
+        R.cents_to_decimal(F.col("_cents")).alias("new_avg_rating"),
         (n_eff + F.col("rating_count")).cast(T.LongType()).alias("new_count"),
     )
 
 
+def merged_deviations(stats: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Sample standard deviation of each matched movie's stored and batch ratings taken together.
+
+    ``stats`` comes from :func:`rating_stats` with ``unrounded``.  The stored mean,
+    deviation and count stand for that many ratings with exactly these figures.  A
+    missing deviation is 0 for a single rating; if any other of the three is missing,
+    or the count is below 1, the batch stands alone.  A single rating in all has no
+    deviation.
+    """
+    mean, count = F.col("avg_rating").cast(T.DoubleType()), F.col("count").cast(T.DoubleType())
+    spread = F.when(count == 1, F.coalesce("rating_std", F.lit(0))).otherwise(F.col("rating_std")).cast(T.DoubleType())
+    known = mean.isNotNull() & spread.isNotNull() & F.coalesce(count >= 1, F.lit(False))
+    m = F.col("rating_count").cast(T.DoubleType())
+    own = m * F.col("variance")
+    apart = mean - F.col("exact_mean")
+    squares = F.when(known, own + (count - 1) * spread * spread + count * m / (count + m) * apart * apart).otherwise(own)
+    n = F.when(known, count + m).otherwise(m)
+    return _matched(stats, catalog).where(_fits()).select(
+        "movie_id", "rating_std", F.when(n > 1, F.sqrt(squares / (n - 1))).alias("new_rating_std")
+    )
+
+
+def apply_deviations(catalog: DataFrame, merged: DataFrame) -> DataFrame:
+    """The catalog with new deviations, rounded to two decimals; one that its column cannot hold stays as stored."""
+    new = merged.select("movie_id", F.col("new_rating_std").alias("_new"))
+    fits = F.when(F.col("_new") < 9.995, R.round2_half_away(F.when(F.col("_new") < 9.995, F.col("_new"))).cast(T.DecimalType(3, 2)))
+    return catalog.join(new, "movie_id", "left").withColumn("rating_std", F.coalesce(fits, "rating_std")).drop("_new")
+
+
 def apply_blend(catalog: DataFrame, blended: DataFrame, mode: str = MODE_REFERENCE) -> DataFrame:
     """The catalog after a refresh: matched movies take the new mean.
 

@@ -80,6 +80,29 @@ def rank_coverage_gaps(catalog: DataFrame, ranks: DataFrame, min_count: int = DE
     ).where(F.col("reason").isNotNull())
 
 
+def unpaired_ratings(sent: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per movie, ratings that were sent but not landed, and ratings landed more often than sent.
+
+    Both tables hold ``movie_id``, ``title``, ``rating`` and ``old_rating``.  Each sent
+    rating pairs with one equal landed rating at most, so a repeat needs a partner
+    of its own.  Only counts of equal ratings are moved, never the ratings.  Movies
+    whose ratings all pair are left out.
+    """
+    rating = ["movie_id", "title", "rating", "old_rating"]
+    sides = sent.select(*rating, F.lit(1).alias("s"), F.lit(0).alias("l")).unionByName(landed.select(*rating, F.lit(0).alias("s"), F.lit(1).alias("l")))
+    equal = sides.groupBy(*rating).agg(F.sum("s").alias("s"), F.sum("l").alias("l"))
+    return (
+        equal.groupBy("movie_id")
+        .agg(
+            F.sum("s").alias("topic_count"),
+            F.sum("l").alias("dump_count"),
+            F.sum(F.greatest(F.col("s") - F.col("l"), F.lit(0))).alias("lost"),
+            F.sum(F.greatest(F.col("l") - F.col("s"), F.lit(0))).alias("surplus"),
+        )
+        .where("lost > 0 or surplus > 0")
+    )
+
+
 def newly_eligible(before: DataFrame, after: DataFrame, min_count: int = DEFAULT_MIN_COUNT) -> DataFrame:
     """Movies at or below the threshold before a refresh and above it after."""
     was = before.where(F.col("count").isNull() | (F.col("count") <= F.lit(min_count))).select(

@@ -29,15 +29,17 @@ def stale_old_ratings(decoded: DataFrame, catalog: DataFrame) -> DataFrame:
     """Records whose carried previous mean, rounded to two decimals, differs
     from the stored mean of a known movie."""
     cat = catalog.where(F.col("avg_rating").isNotNull()).select("movie_id", "avg_rating")
-    rounded = R.round2_half_away(F.col("old_rating"))
+    # No stored mean is so large that it could equal a value without exact decimals.
+    huge = F.abs("old_rating") >= R.EXACT_BELOW
+    exact = R.round2_half_away(F.when(~huge, F.col("old_rating"))) - F.col("avg_rating")
     joined = decoded.join(cat, "movie_id", "inner")
-    return joined.where(rounded != F.col("avg_rating")).select(
+    return joined.where(huge | (exact != 0)).select(
         "topic_partition",
         "msg_offset",
         "movie_id",
         "old_rating",
         "avg_rating",
-        (rounded - F.col("avg_rating")).cast(T.DoubleType()).alias("drift"),
+        F.when(huge, F.col("old_rating") - F.col("avg_rating").cast(T.DoubleType())).otherwise(exact.cast(T.DoubleType())).alias("drift"),
     )
 
 

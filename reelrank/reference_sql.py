@@ -82,6 +82,7 @@ _BLEND_OF = """
                  + s.rating_count AS den
         FROM {stats} s JOIN clean_catalog c ON s.movie_id = c.movie_id AND s.title = c.title
     )
+    WHERE (2 * abs(num) + den) // (2 * den) <= 999
 )"""
 
 _BLENDED = _BLEND_OF.format(name="blended", stats="batch_stats")

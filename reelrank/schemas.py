@@ -53,6 +53,15 @@ DUMP_LINES = T.StructType(
     ]
 )
 
+# CSV exports of the catalog and the ranks, one row per record.
+SEED_LINES = T.StructType(
+    [
+        T.StructField("seed_file", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
 # A headerless dump CSV file, read by position.
 DUMP_CSV = T.StructType(
     [

@@ -15,12 +15,14 @@ CATALOG_TABLE = "movie_catalog"
 RANKS_TABLE = "movie_ranks"
 TOPIC_TABLE = "rating_messages"
 DUMP_TABLE = "dump_lines"
+SEED_TABLE = "seed_lines"
 
 _SCHEMAS = {
     CATALOG_TABLE: schemas.CATALOG,
     RANKS_TABLE: schemas.RANKS,
     TOPIC_TABLE: schemas.TOPIC_RECORDS,
     DUMP_TABLE: schemas.DUMP_LINES,
+    SEED_TABLE: schemas.SEED_LINES,
 }
 
 
@@ -49,3 +51,7 @@ def raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, DUMP_TABLE)
+
+
+def raw_seed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, SEED_TABLE)

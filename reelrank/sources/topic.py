@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from reelrank import schemas
 from reelrank.functions import codecs
+from reelrank.operators.ranking import global_row_number
+from reelrank.sources.store import SnapshotStore
 
 RECORD_KEY = ["topic_partition", "msg_offset"]
 RECORD_COLUMNS = [f.name for f in schemas.TOPIC_RECORDS.fields]
@@ -83,9 +85,26 @@ def read_capture_stream(
     return reader.load(path)
 
 
-def write_records(records: DataFrame, path: str, fmt: str = "json") -> None:
-    """Publish records to a capture folder (the local stand-in for a topic sink)."""
-    records.select(*RECORD_COLUMNS).write.mode("append").format(fmt).save(path)
+def publish(values: DataFrame, order: list[str], log: SnapshotStore, batch_id: str, partitions: int = 8) -> None:
+    """Publish each ``value`` as one unkeyed message to a topic kept as files.
+
+    Messages are dealt to the partitions in turn, in the given order, and take the
+    next offsets of each; readers see them once all are written.  A batch id that
+    was published before publishes nothing more.
+    """
+    with log.lease(wait=600):
+        if log.is_committed(batch_id):
+            return
+        starts = log.newest()[1].get("info", {}).get("next_offsets", [0] * partitions)
+        numbered = global_row_number(values.select("value", *order), [F.col(c).asc() for c in order], "_i")
+        partition = (F.col("_i") % len(starts)).cast("int")
+        offset = F.element_at(F.array(*[F.lit(x).cast("long") for x in starts]), partition + 1) + F.floor(F.col("_i") / len(starts))
+        log.append(
+            "records", batch_id,
+            numbered.select(partition.alias("topic_partition"), offset.alias("msg_offset"), F.current_timestamp().alias("broker_ts"), "value"),
+        )
+        n = numbered.count()
+        log.commit(batch_id, next_offsets=[start + (n + len(starts) - 1 - i) // len(starts) for i, start in enumerate(starts)])
 
 
 def write_kafka(values: DataFrame, bootstrap_servers: str, topic: str) -> None:

@@ -24,7 +24,7 @@ from reelrank.functions import rounding as R
 from reelrank.operators import aggregates as A
 from reelrank.operators import ranking
 from reelrank.sources import dumps, topic
-from reelrank.sources.store import SnapshotStore
+from reelrank.sources.store import LEASE_SECONDS, SnapshotStore
 from reelrank.plans.landing import name_files_by_write_time
 from reelrank.plans.refresh import publish_reports
 
@@ -84,11 +84,10 @@ def land_topic(records: DataFrame, out_dir: str, checkpoint: str, available_now:
 
 
 def rating_totals_stream(records: DataFrame) -> DataFrame:
-    """Per-movie count and exact sum of decoded ratings, as a streaming aggregation."""
+    """Per-movie count and sum of decoded ratings (see :func:`reelrank.functions.rounding.sum_parts`), as a streaming aggregation."""
     decoded = codecs.decode_records(distinct_record_stream(records)).where(F.col("reason").isNull())
-    return decoded.groupBy("movie_id").agg(
-        F.count(F.lit(1)).alias("rating_count"), F.sum(R.exact_decimal(F.col("rating"))).alias("_sum")
-    )
+    exact, rest = R.sum_parts(F.col("rating"))
+    return decoded.groupBy("movie_id").agg(F.count(F.lit(1)).alias("rating_count"), exact.alias("_exact"), rest.alias("_rest"))
 
 
 def run_rating_totals(records: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
@@ -109,12 +108,12 @@ def run_rating_totals(records: DataFrame, out_dir: str, checkpoint: str, availab
 def read_rating_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest emitted totals of every movie."""
     updates = spark.read.parquet(out_dir)
-    latest = updates.groupBy("movie_id").agg(F.max_by(F.struct("rating_count", "_sum"), "batch").alias("t"))
+    latest = updates.groupBy("movie_id").agg(F.max_by(F.struct("rating_count", "_exact", "_rest"), "batch").alias("t"))
     return latest.select(
         "movie_id",
         F.col("t.rating_count").cast(T.LongType()).alias("rating_count"),
-        F.col("t._sum").cast(T.DoubleType()).alias("rating_sum"),
-        (F.col("t._sum") / F.col("t.rating_count")).cast(T.DoubleType()).alias("mean_rating"),
+        R.total(F.col("t._exact"), F.col("t._rest")).alias("rating_sum"),
+        (R.total(F.col("t._exact"), F.col("t._rest")) / F.col("t.rating_count")).alias("mean_rating"),
     )
 
 
@@ -232,7 +231,10 @@ def run_streaming_refresh(
         store.commit("seed")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        bid = f"micro-{stream}-{batch_id}"
+        with store.lease(wait=LEASE_SECONDS):
+            apply(batch, f"micro-{stream}-{batch_id}")
+
+    def apply(batch: DataFrame, bid: str) -> None:
         if store.is_committed(bid):
             # The stream's own state is only complete once the batch has been read.
             batch.write.format("noop").mode("overwrite").save()

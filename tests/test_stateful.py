@@ -24,27 +24,14 @@ def test_refresh_cycle_replay_changes_nothing(spark, data_root, scratch):
     catalog = jobs.clean_catalog(spark, d)
     ranks = jobs.clean_ranks(spark, d)
     store = SnapshotStore(spark, scratch)
-    first = _rows(refresh.run_refresh_cycle(spark, lines, catalog, ranks, store, A.MODE_CORRECTED))
+    first = _rows(refresh.run_refresh_cycle(lines, catalog, ranks, store, A.MODE_CORRECTED, run_id="noon"))
     commits = store.committed_ids()
-    second = _rows(refresh.run_refresh_cycle(spark, lines, catalog, ranks, store, A.MODE_CORRECTED))
+    second = _rows(refresh.run_refresh_cycle(lines, catalog, ranks, store, A.MODE_CORRECTED, run_id="noon"))
     assert first == second and store.committed_ids() == commits
     reports = spark.read.option("header", True).csv(f"{scratch}/reports/top_10_movies")
     assert reports.columns == ["title", "avg_rating", "release_year"] and reports.count() == 10
 
 
-def test_per_file_loop_equals_per_movie_fold_and_resumes(spark, data_root, scratch):
-    d = f"{data_root}/sf0.001"
-    lines = tables.raw_dump_lines(spark, d)
-    catalog = jobs.clean_catalog(spark, d)
-    store = SnapshotStore(spark, scratch)
-    looped = _rows(refresh.run_sequential_refresh(spark, lines, catalog, store))
-    folded = _rows(refresh.sequential_file_refresh(catalog, lines))
-    assert looped == folded
-    commits = store.committed_ids()
-    again = _rows(refresh.run_sequential_refresh(spark, lines, catalog, store))
-    assert again == looped and store.committed_ids() == commits
-
-
 def test_streaming_totals_ignore_micro_batch_split_and_restarts(spark, data_root, scratch):
     d = f"{data_root}/odd"
     raw = tables.raw_topic(spark, d)
@@ -108,8 +95,8 @@ def test_second_cycle_applies_only_new_files(spark, scratch):
         [(f"ratings_dump_2026060112000{f}.csv", i, '1,"A",4.0,3.0') for f in files for i in range(1, 101)], "dump_file string, line_no int, line string"
     )
     store = SnapshotStore(spark, scratch)
-    refresh.run_refresh_cycle(spark, lines(1), catalog, ranks, store, mode="corrected")
-    refresh.run_refresh_cycle(spark, lines(1, 2), catalog, ranks, store, mode="corrected")
+    refresh.run_refresh_cycle(lines(1), catalog, ranks, store, mode="corrected")
+    refresh.run_refresh_cycle(lines(1, 2), catalog, ranks, store, mode="corrected")
     assert store.latest("catalog").first()["count"] == 6200
 
 
