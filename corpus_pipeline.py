@@ -19,27 +19,54 @@ from reelrank.llm.quality_rules import judge_quality
 from reelrank.llm.staging import staged
 
 
+#: So many row keys, of eight bytes each, are sent to every executor; more are joined by a shuffle.
+SENT_KEYS = 1_000_000
+
+
+def _with_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Store the documents with a key for each row, since ids may be missing or repeated; also return its name."""
+    key = "_row"
+    while key in docs.columns:
+        key += "_"
+    return staged(docs.withColumn(key, F.monotonically_increasing_id()), "rows"), key
+
+
+def _without(rows: DataFrame, key: str, found: DataFrame) -> DataFrame:
+    """The rows whose keys are not among ``found``; texts stay where they are unless those are many."""
+    found = staged(found.toDF(key), "dropped")
+    if found.count() <= SENT_KEYS:
+        found = F.broadcast(found)
+    return rows.join(found, key, "left_anti").drop(key)
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the voting quality rules reject."""
-    kept = judge_quality(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Drop the documents that the voting quality rules reject.
+
+    Each row is judged by its own text, whatever its id; null and empty texts go.
+    """
+    rows, key = _with_key(docs)
+    return _without(rows, key, judge_quality(rows, key).where("not kept").select("doc_id"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id among near duplicates."""
-    dropped = near_duplicate_classes(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """Keep the first row of each group of near duplicates.
+
+    Repeated rows are duplicates too, and rows without an id are compared like
+    all others.  Null and wordless texts stay.
+    """
+    rows, key = _with_key(docs)
+    return _without(rows, key, near_duplicate_classes(rows, key).where("doc_id <> class_id").select("doc_id"))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of a benchmark item."""
+    """Drop the documents that hold a passage of a benchmark item, each row by its own text."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = benchmark_overlap(docs, items).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti")
+    rows, key = _with_key(docs)
+    return _without(rows, key, benchmark_overlap(rows, items, key).where("n_hit > 0").select("doc_id"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data in the texts; ``n_chars`` follows the new text."""
+    """Mask personal data in the texts; ``n_chars`` follows the new text.  Every row stays, and null texts stay null."""
     columns = docs.columns
     docs = docs.withColumn("text", masked(F.col("text")))
     if "n_chars" in columns:
@@ -50,11 +77,14 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that the sources meet their target weights.
 
-    Every copy is a row of its own, numbered from 1 in ``copy``.
+    Every copy is a row of its own, numbered from 1 in ``copy``.  Each row has its
+    own number of copies, whatever its id; texts without words have none.
     """
-    copies = mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("_id"), "copies")
-    mixed = docs.join(copies, F.col("doc_id") == F.col("_id"))
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("_id", "copies")
+    rows, key = _with_key(docs)
+    copies = mix_sources(rows, key).where("copies > 0").select(F.col("doc_id").alias(key), F.sequence(F.lit(1), "copies").alias("_copies"))
+    # Nearly every text stays, so the join moves the texts at any size.
+    mixed = rows.join(copies.hint("merge"), key)
+    return mixed.select(*docs.drop("copy").columns, F.explode("_copies").alias("copy"))
 
 
 STAGES = [
