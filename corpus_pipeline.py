@@ -8,6 +8,7 @@ more than one stage.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +25,18 @@ SENT_KEYS = 1_000_000
 
 
 def _with_key(docs: DataFrame) -> tuple[DataFrame, str]:
-    """Store the documents with a key for each row, since ids may be missing or repeated; also return its name."""
+    """Add a key for each row, since ids may be missing or repeated; also return its name.
+
+    Rows read from Parquet files are known by their file and place, hashed to 64
+    bits, which no later read changes.  Other documents are stored first.
+    """
     key = "_row"
     while key in docs.columns:
         key += "_"
-    return staged(docs.withColumn(key, F.monotonically_increasing_id()), "rows"), key
+    try:
+        return docs.withColumn(key, F.xxhash64("_metadata.file_path", "_metadata.row_index")), key
+    except AnalysisException:
+        return staged(docs.withColumn(key, F.monotonically_increasing_id()), "rows"), key
 
 
 def _without(rows: DataFrame, key: str, found: DataFrame) -> DataFrame:
@@ -49,7 +57,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first row of each group of near duplicates.
+    """Keep one row of each group of near duplicates.
 
     Repeated rows are duplicates too, and rows without an id are compared like
     all others.  Null and wordless texts stay.
