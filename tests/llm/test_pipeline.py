@@ -32,6 +32,8 @@ def test_rows_without_an_id_or_with_a_common_one_are_judged_alone(spark, scratch
     docs = spark.createDataFrame([(i, t, "s", -1) for i, t in texts], "doc_id long, text string, source string, _row int")
     for name, stage in corpus_pipeline.STAGES[:3]:
         docs = stage(spark, docs, scratch)
+        docs.write.parquet(f"{scratch}/{name}")
+        docs = spark.read.parquet(f"{scratch}/{name}")
         assert docs.columns == ["doc_id", "text", "source", "_row"]
     left = sorted(((r.doc_id, r.text) for r in docs.collect()), key=str)
     assert left == sorted([(None, GOOD[0]), (7, GOOD[1]), (None, GOOD[2])], key=str)
