@@ -35,7 +35,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _LOGIN = re.compile(r"[^\s/?#@:]+:[^\s/?#@]+@[^\s/?#@]+")
-_ACCOUNT = re.compile(r"(?:\s?(?:no\.?|number|id))?\s?[:=#]?\s?((?=[A-Z0-9-]*[0-9]{4})[A-Z0-9][A-Z0-9-]{5,33})(?![A-Za-z0-9])")
+_ACCOUNT = re.compile(r"(?:\s?(?:no\.?|number|id))?\s?[:=#]?\s?((?=[A-Z0-9-]{0,30}[0-9]{4})[A-Z0-9][A-Z0-9-]{5,33})(?![A-Za-z0-9])")
 _SECRET = re.compile(r"\s?[:=]\s?([^\s,;\"']{6,})")
 _KEY_ID = re.compile(r"[A-Z0-9]{16}(?![A-Za-z0-9])")
 
@@ -84,6 +84,7 @@ def find_personal_data(text: str | None) -> list[tuple[str, int, int]]:
     if not text:
         return []
     spans, email_end, numbers_end = [], 0, 0
+    told_end = {"account": 0, "secret": 0}
     for last, anchor in _anchors().iter(text):
         after = last + 1
         if anchor == "digit":
@@ -104,9 +105,12 @@ def find_personal_data(text: str | None) -> list[tuple[str, int, int]]:
             if m := _LOGIN.match(text, after):
                 spans.append(("login", *m.span()))
         elif anchor == "key":
-            if (m := _KEY_ID.match(text, after)) and not text[last - 4 : last - 3].isalnum():
+            if last - 3 >= told_end["secret"] and (m := _KEY_ID.match(text, after)) and not text[last - 4 : last - 3].isalnum():
+                told_end["secret"] = m.end()
                 spans.append(("secret", last - 3, m.end()))
-        elif m := (_ACCOUNT if anchor == "account" else _SECRET).match(text, after):
+        elif last >= told_end[anchor] and (m := (_ACCOUNT if anchor == "account" else _SECRET).match(text, after)):
+            # A cue within a value that is known already announces nothing more.
+            told_end[anchor] = m.end()
             spans.append((anchor, *m.span(1)))
     return sorted(set(spans), key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 

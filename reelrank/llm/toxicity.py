@@ -39,7 +39,8 @@ NEAR_CHARS = 40
 
 FIGURES = ["words", "lexicon", "stems", "near_you", "hidden", "capitals", "cries", "signs"]
 
-_HIDDEN = re.compile(r"[^\W\d_]+[0-9@$*!]+[^\W\d_][\w@$*!]*")
+# Tried only where letters start, and never from fewer of them, so that long runs take one pass.
+_HIDDEN = re.compile(r"(?<![^\W\d_])[^\W\d_]++[0-9@$*!]++[^\W\d_][\w@$*!]*")
 _PLAIN = str.maketrans("013457@$!*", "oieastasi ")
 _WORDS = r"[^\p{L}\p{M}'’]+"
 
