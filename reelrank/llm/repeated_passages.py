@@ -4,9 +4,16 @@ Every window of 50 bytes is filed under the smallest hash among its runs of 20
 bytes, its anchor.  Equal windows have equal anchors, and neighbouring windows
 mostly share one, so a text falls into pieces of about seventeen windows.  Only
 pieces whose anchor occurs in several documents are looked at.  A piece that an
-earlier document has as well goes as a whole; of the others, the single windows
-are compared.  Pieces are compared by hashes of 128 bits and windows by hashes of
-96 bits, which move less data than the bytes themselves.
+earlier document has as well goes as a whole.
+
+The other pieces of an anchor meet in one task, written below each other with
+their anchors in line.  Their suffixes are sorted column by column from the right:
+each round puts one more symbol before every piece and sorts the order of the last
+round by it alone.  The symbols that come next, read in that order, are the
+pieces' Burrows-Wheeler transform.  Pieces that share a window stand side by side
+when the round of its first symbol is done, so a common prefix of 50 bytes between
+neighbours shows it.  Anchors with very many different pieces would fill a task;
+their windows are compared by hashes across tasks instead.
 """
 
 from __future__ import annotations
@@ -18,13 +25,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.staging import staged
+from reelrank.llm.staging import discard, staged
 from reelrank.llm.tokens import PAD, Block, blocks, hash_spans, mix
 
 WINDOW = 50
 ANCHOR = 20
 #: Windows in one piece at most; text that repeats itself would make endless pieces.
 MAX_PIECE = 32
+#: Bytes that a window can have before its anchor, and columns of pieces in line.
+BEFORE = WINDOW - ANCHOR
+COLUMNS = BEFORE + WINDOW
+#: Pieces sorted together, about, and different pieces of an anchor from which on its windows are compared across tasks.
+TOGETHER = 1 << 15
+CROWDED = 1 << 16
+
+
+def _grams(data: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of the runs of ``ANCHOR`` bytes that start at the first ``n`` bytes."""
+    eight = np.ndarray((len(data) - PAD + 1,), dtype="<u8", buffer=data, strides=(1,))
+    return mix(mix(mix(eight[:n]) + eight[8 : 8 + n]) + eight[12 : 12 + n])
 
 
 def _pieces(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -32,9 +51,7 @@ def _pieces(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     size = int(block.offsets[-1])
     if size < WINDOW:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
-    eight = np.ndarray((size,), dtype="<u8", buffer=block.data, strides=(1,))
-    n = size - ANCHOR + 1
-    least = mix(mix(mix(eight[:n]) + eight[8 : 8 + n]) + eight[12 : 12 + n])
+    least = _grams(block.data, size - ANCHOR + 1)
     reach, wanted = 1, WINDOW - ANCHOR + 1
     while reach < wanted:
         step = min(reach, wanted - reach)
@@ -86,6 +103,77 @@ def _shared_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             )
 
 
+def _in_line(pieces: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Pieces as rows of bytes with their anchors in one column.
+
+    Returns the piece of each row, the window that starts in its first column (below 0
+    if that lies before the piece), the rows, and the rows as one buffer.  A piece that
+    holds its anchor twice has two rows.
+    """
+    size = pieces["n"].to_numpy() + WINDOW - 1
+    start = np.cumsum(size) - size
+    data = np.frombuffer(b"".join(pieces["bytes"].to_pylist()) + bytes(PAD + COLUMNS), np.uint8)
+    piece = np.repeat(np.arange(len(size)), size)
+    at = np.flatnonzero(_grams(data, len(piece)) == pieces["anchor"].to_numpy().view(np.uint64)[piece])
+    piece = piece[at]
+    inside = at + ANCHOR <= start[piece] + size[piece]
+    at, piece = at[inside], piece[inside]
+    first = at - BEFORE
+    buffer = np.zeros((len(at), COLUMNS + PAD), np.uint8)
+    for column in range(COLUMNS):
+        own = (first + column >= start[piece]) & (first + column < start[piece] + size[piece])
+        buffer[own, column] = data[(first + column)[own]]
+    return piece, first - start[piece], buffer[:, :COLUMNS], buffer
+
+
+def _held_before(pieces: pa.Table) -> pa.RecordBatch:
+    """Windows of pieces that a piece of a smaller document has as well, as runs."""
+    piece, first, rows, buffer = _in_line(pieces)
+    doc, n = pieces["doc"].to_numpy(), pieces["n"].to_numpy()
+    columns = np.ascontiguousarray(rows.T)
+    order, found = np.arange(len(piece)), []
+    for column in reversed(range(COLUMNS)):
+        order = order[np.argsort(columns[column][order], kind="stable")]
+        if column > BEFORE:
+            continue
+        window = first[order] + column
+        real = (window >= 0) & (window < n[piece[order]])
+        row, window = order[real], window[real]
+        if not len(row):
+            continue
+        opens = np.zeros(len(row), bool)
+        opens[0] = True
+        for part in (0, 8, 16, 24, 32, 40, WINDOW - 8):
+            eight = np.ndarray((len(buffer),), "<u8", buffer, column + part, (buffer.shape[1],))[row]
+            opens[1:] |= eight[1:] != eight[:-1]
+        low = np.minimum.reduceat(doc[piece[row]], np.flatnonzero(opens))[np.cumsum(opens) - 1]
+        later = low < doc[piece[row]]
+        found.append(piece[row][later] * (2 * MAX_PIECE) + window[later])
+    place = np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
+    starts = np.flatnonzero(np.append(True, place[1:] != place[:-1] + 1)) if len(place) else place
+    row = pa.array(place[starts] // (2 * MAX_PIECE))
+    at = pieces["at"].to_numpy()[place[starts] // (2 * MAX_PIECE)] + place[starts] % (2 * MAX_PIECE)
+    run = np.diff(np.append(starts, len(place)))
+    take = lambda name: pieces[name].combine_chunks().take(row)
+    return pa.RecordBatch.from_arrays([take("doc"), take("version"), pa.array(at.astype(np.int32)), pa.array(run.astype(np.int32))], ["doc", "version", "at", "n"])
+
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the pieces of each anchor; they come sorted by it, and an anchor is never split."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= TOGETHER:
+            pieces = pa.Table.from_batches(held).combine_chunks()
+            anchor = pieces["anchor"].to_numpy()
+            whole = int(np.searchsorted(anchor, anchor[-1]))
+            if whole:
+                yield _held_before(pieces.slice(0, whole).combine_chunks())
+            held = pieces.slice(whole).to_batches()
+    if sum(map(len, held)):
+        yield _held_before(pa.Table.from_batches(held).combine_chunks())
+
+
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hashes of all windows of each piece."""
     for batch in batches:
@@ -156,20 +244,30 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     whole = staged(whole.join(holders, ["t1", "t2"]).select("doc", "version", "size", "low"), "holders")
     copies = whole.where(f"low < doc and size >= {WINDOW}").select("doc", "version", F.lit(0).alias("at"), (F.col("size") - (WINDOW - 1)).alias("n"))
     wanted = staged(wanted.join(whole.where("low = doc"), "doc", "left_semi"), "wanted")
+    discard(several)
     piece = "doc long, version int, at int, n int, anchor long, bytes binary"
     pieces = texts.join(wanted, "doc").select("doc", "text", "version", "anchors").mapInArrow(_shared_pieces, piece)
     pieces = staged(pieces.withColumns({"h1": F.xxhash64("bytes"), "h2": F.xxhash64("bytes", F.lit(1))}), "pieces")
 
+    discard(wanted)
+
     # The smallest holder of each distinct piece stands for all; windows need comparing only among those.
     owners = staged(pieces.groupBy("anchor", "h1", "h2").agg(F.min("doc").alias("low")), "owners")
-    mixed = owners.groupBy("anchor").agg(F.min("low").alias("low1"), F.max("low").alias("high1")).where("low1 < high1").select("anchor")
+    mixed = owners.groupBy("anchor").agg(F.min("low").alias("low1"), F.max("low").alias("high1"), F.count(F.lit(1)).alias("pieces"))
+    mixed = mixed.where("low1 < high1").select("anchor", (F.col("pieces") > CROWDED).alias("crowded"))
     known = pieces.drop("bytes").join(owners, ["anchor", "h1", "h2"]).where("low < doc").select("doc", "version", "at", "n")
+    known = staged(known, "known")
     first = pieces.join(owners.join(mixed, "anchor"), ["anchor", "h1", "h2"]).where("doc = low")
-    first = staged(first.select("doc", "version", "at", "n", "bytes"), "firsts")
-    windows = first.mapInArrow(_windows, "doc long, version int, at int, window long, check int")
-    lowest = windows.groupBy("window", "check").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
-    lowest = staged(lowest.select("window", "check", "low"), "windows")
-    partly = windows.join(lowest, ["window", "check"]).where("low < doc").select("doc", "version", "at", F.lit(1).alias("n"))
+    first = staged(first.select("doc", "version", "at", "n", "anchor", "bytes", "crowded"), "firsts")
+    discard(pieces, owners)
+    run = "doc long, version int, at int, n int"
+    partly = staged(first.where("not crowded").drop("crowded").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compared, run), "runs")
+    crowded = first.where("crowded")
+    if not crowded.isEmpty():
+        windows = crowded.select("doc", "version", "at", "n", "bytes").mapInArrow(_windows, "doc long, version int, at int, window long, check int")
+        lowest = windows.groupBy("window", "check").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
+        lowest = staged(lowest.select("window", "check", "low"), "windows")
+        partly = partly.unionByName(windows.join(lowest, ["window", "check"]).where("low < doc").select("doc", "version", "at", F.lit(1).alias("n")))
 
     found = copies.distinct().unionByName(known).unionByName(partly).groupBy("doc", "version").agg(F.collect_list(F.struct("at", "n")).alias("found"))
     cut = texts.join(staged(found, "found"), ["doc", "version"], "left").select("doc", "text", "version", "found")

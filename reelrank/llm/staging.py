@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
 from reelrank.session import run_folder
+from reelrank.sources.files import file_system
 
 #: Lets Spark delete a query's shuffle files once its result is stored.
 FREE_SHUFFLES_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+#: Folders of the tables that this process has stored.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet below ``spark.checkpoint.dir`` and read it back.
@@ -25,4 +31,13 @@ def staged(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(FREE_SHUFFLES_CONF, before)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables made by :func:`staged` in this run, once no later step reads them."""
+    for table in tables:
+        fs, path = file_system(table.sparkSession, _FOLDERS.pop(table))
+        fs.delete(path, True)
