@@ -3,17 +3,17 @@
 Every window of 50 bytes is filed under the smallest hash among its runs of 20
 bytes, its anchor.  Equal windows have equal anchors, and neighbouring windows
 mostly share one, so a text falls into pieces of about seventeen windows.  Only
-pieces whose anchor occurs in several documents are looked at.  A piece that an
-earlier document has as well goes as a whole.
+pieces whose anchor occurs in several documents are looked at.
 
-The other pieces of an anchor meet in one task, written below each other with
-their anchors in line.  Their suffixes are sorted column by column from the right:
+The pieces of an anchor meet in one task.  A piece that an earlier document has as
+well goes as a whole.  The others are written below each other with their anchors
+in line.  Their suffixes are sorted column by column from the right:
 each round puts one more symbol before every piece and sorts the order of the last
 round by it alone.  The symbols that come next, read in that order, are the
 pieces' Burrows-Wheeler transform.  Pieces that share a window stand side by side
 when the round of its first symbol is done, so a common prefix of 50 bytes between
-neighbours shows it.  Anchors with very many different pieces would fill a task;
-their windows are compared by hashes across tasks instead.
+neighbours shows it.  Anchors of very many documents would fill a task; their
+pieces and windows are compared by hashes across tasks instead.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ MAX_PIECE = 32
 #: Bytes that a window can have before its anchor, and columns of pieces in line.
 BEFORE = WINDOW - ANCHOR
 COLUMNS = BEFORE + WINDOW
-#: Pieces sorted together, about, and different pieces of an anchor from which on its windows are compared across tasks.
+#: Pieces sorted together, about, and documents of an anchor from which on it is compared across tasks.
 TOGETHER = 1 << 15
 CROWDED = 1 << 16
 
@@ -126,8 +126,23 @@ def _in_line(pieces: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return piece, first - start[piece], buffer[:, :COLUMNS], buffer
 
 
-def _held_before(pieces: pa.Table) -> pa.RecordBatch:
+def _held_before(pieces: pa.Table) -> Iterator[pa.RecordBatch]:
     """Windows of pieces that a piece of a smaller document has as well, as runs."""
+    size = pieces["n"].to_numpy() + WINDOW - 1
+    data = np.frombuffer(b"".join(pieces["bytes"].to_pylist()) + bytes(PAD), np.uint8)
+    spans = np.cumsum(size) - size, np.cumsum(size)
+    text, check = (hash_spans(data, *spans, seed=i) for i in range(2))
+    order = np.lexsort((pieces["doc"].to_numpy(), check, text))
+    new = np.append(True, (text[order][1:] != text[order][:-1]) | (check[order][1:] != check[order][:-1]))
+    holder = order[new][np.cumsum(new) - 1]
+    doc = pieces["doc"].to_numpy()
+    copies = pa.array(order[doc[holder] < doc[order]])
+    yield pa.RecordBatch.from_arrays([pieces[x].combine_chunks().take(copies) for x in ("doc", "version", "at", "n")], ["doc", "version", "at", "n"])
+    yield _shared_windows(pieces.take(pa.array(order[new])).combine_chunks())
+
+
+def _shared_windows(pieces: pa.Table) -> pa.RecordBatch:
+    """The same for pieces no two of which are equal."""
     piece, first, rows, buffer = _in_line(pieces)
     doc, n = pieces["doc"].to_numpy(), pieces["n"].to_numpy()
     columns = np.ascontiguousarray(rows.T)
@@ -168,10 +183,10 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             anchor = pieces["anchor"].to_numpy()
             whole = int(np.searchsorted(anchor, anchor[-1]))
             if whole:
-                yield _held_before(pieces.slice(0, whole).combine_chunks())
+                yield from _held_before(pieces.slice(0, whole).combine_chunks())
             held = pieces.slice(whole).to_batches()
     if sum(map(len, held)):
-        yield _held_before(pa.Table.from_batches(held).combine_chunks())
+        yield from _held_before(pa.Table.from_batches(held).combine_chunks())
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,6 +231,24 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _across_tasks(pieces: DataFrame) -> DataFrame:
+    """Windows that smaller documents have as well, for anchors of any number of pieces.
+
+    The smallest holder of each distinct piece stands for all, so only windows of
+    those are compared, each by a hash of 96 bits.
+    """
+    pieces = staged(pieces.withColumns({"h1": F.xxhash64("bytes"), "h2": F.xxhash64("bytes", F.lit(1))}), "pieces")
+    owners = staged(pieces.groupBy("anchor", "h1", "h2").agg(F.min("doc").alias("low")), "owners")
+    held = pieces.join(owners, ["anchor", "h1", "h2"])
+    known = staged(held.where("low < doc").select("doc", "version", "at", "n"), "known")
+    first = staged(held.where("low = doc").select("doc", "version", "at", "n", "bytes"), "firsts")
+    discard(pieces, owners)
+    windows = first.mapInArrow(_windows, "doc long, version int, at int, window long, check int")
+    lowest = windows.groupBy("window", "check").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
+    lowest = staged(lowest.select("window", "check", "low"), "windows")
+    return known.unionByName(windows.join(lowest, ["window", "check"]).where("low < doc").select("doc", "version", "at", F.lit(1).alias("n")))
+
+
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Cut from each text what a document with a smaller id also has in 50 bytes or more.
 
@@ -231,8 +264,9 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"), F.hash(text_column).alias("version"))
     held = texts.where("doc is not null").mapInArrow(_anchors, "doc long, anchors array<long>")
     held = held.select("doc", F.explode(F.array_distinct("anchors")).alias("anchor"))
-    several = held.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
-    several = staged(several.select("anchor"), "anchors")
+    several = held.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high"), F.count(F.lit(1)).alias("docs")).where("low < high")
+    several = staged(several.select("anchor", "docs"), "anchors")
+    crowded = staged(several.where(F.col("docs") > CROWDED).select("anchor"), "crowded")
     wanted = held.join(several, "anchor").groupBy("doc").agg(F.collect_set("anchor").alias("anchors"))
 
     # A copy of a whole text goes as a whole, so only the first holder of each text is looked into.
@@ -247,28 +281,16 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     discard(several)
     piece = "doc long, version int, at int, n int, anchor long, bytes binary"
     pieces = texts.join(wanted, "doc").select("doc", "text", "version", "anchors").mapInArrow(_shared_pieces, piece)
-    pieces = staged(pieces.withColumns({"h1": F.xxhash64("bytes"), "h2": F.xxhash64("bytes", F.lit(1))}), "pieces")
-
-    discard(wanted)
-
-    # The smallest holder of each distinct piece stands for all; windows need comparing only among those.
-    owners = staged(pieces.groupBy("anchor", "h1", "h2").agg(F.min("doc").alias("low")), "owners")
-    mixed = owners.groupBy("anchor").agg(F.min("low").alias("low1"), F.max("low").alias("high1"), F.count(F.lit(1)).alias("pieces"))
-    mixed = mixed.where("low1 < high1").select("anchor", (F.col("pieces") > CROWDED).alias("crowded"))
-    known = pieces.drop("bytes").join(owners, ["anchor", "h1", "h2"]).where("low < doc").select("doc", "version", "at", "n")
-    known = staged(known, "known")
-    first = pieces.join(owners.join(mixed, "anchor"), ["anchor", "h1", "h2"]).where("doc = low")
-    first = staged(first.select("doc", "version", "at", "n", "anchor", "bytes", "crowded"), "firsts")
-    discard(pieces, owners)
-    run = "doc long, version int, at int, n int"
-    partly = staged(first.where("not crowded").drop("crowded").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compared, run), "runs")
-    crowded = first.where("crowded")
+    across = None
     if not crowded.isEmpty():
-        windows = crowded.select("doc", "version", "at", "n", "bytes").mapInArrow(_windows, "doc long, version int, at int, window long, check int")
-        lowest = windows.groupBy("window", "check").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
-        lowest = staged(lowest.select("window", "check", "low"), "windows")
-        partly = partly.unionByName(windows.join(lowest, ["window", "check"]).where("low < doc").select("doc", "version", "at", F.lit(1).alias("n")))
+        # One row for so many documents of an anchor at least, so there are few.
+        across = _across_tasks(pieces.join(crowded, "anchor", "left_semi"))
+        pieces = pieces.join(crowded, "anchor", "left_anti")
+    partly = pieces.select("doc", "version", "at", "n", "anchor", "bytes").repartition("anchor").sortWithinPartitions("anchor")
+    partly = staged(partly.mapInArrow(_compared, "doc long, version int, at int, n int"), "runs")
+    discard(wanted)
+    partly = partly if across is None else partly.unionByName(across)
 
-    found = copies.distinct().unionByName(known).unionByName(partly).groupBy("doc", "version").agg(F.collect_list(F.struct("at", "n")).alias("found"))
+    found = copies.distinct().unionByName(partly).groupBy("doc", "version").agg(F.collect_list(F.struct("at", "n")).alias("found"))
     cut = texts.join(staged(found, "found"), ["doc", "version"], "left").select("doc", "text", "version", "found")
     return cut.mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
