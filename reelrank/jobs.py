@@ -131,12 +131,12 @@ def message_batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Stores the next catalog and the quarantined records.
     """
-    ratings = decoded_messages(spark, data_dir).select("movie_id", "title", "rating")
-    return _stored(
-        spark, "message_batch_refresh",
-        catalog=A.refresh_catalog(clean_catalog(spark, data_dir), ratings, A.MODE_CORRECTED),
-        message_rejects=topic.rejected_records(tables.raw_topic(spark, data_dir)),
-    )
+    store = _store(spark, "message_batch_refresh")
+    ratings, rejects = topic.decoded_once(tables.raw_topic(spark, data_dir), store, "batch")
+    store.write("message_rejects", "batch", rejects)
+    catalog = store.write("catalog", "batch", A.refresh_catalog(clean_catalog(spark, data_dir), ratings, A.MODE_CORRECTED))
+    store.commit("batch")
+    return catalog
 
 
 # --------------------------------------------------------------------------
@@ -470,6 +470,47 @@ def landing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unpaired_ratings(decoded_messages(spark, data_dir), landed)
 
 
+def rating_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie and day, how far the ratings on the topic depart from the movie's stored profile."""
+    return windows.rating_shifts(decoded_messages(spark, data_dir), clean_catalog(spark, data_dir))
+
+
+def rank_uncertainty(spark: SparkSession, data_dir: str, min_count: int = ranking.DEFAULT_MIN_COUNT, z: float = 1.96) -> DataFrame:
+    """Each ranked movie with the range of positions that the spread of its ratings allows."""
+    return ranking.position_ranges(clean_catalog(spark, data_dir), min_count, z)
+
+
+def rounding_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies whose mean, rounded after every dump file, has drifted from the mean rounded once."""
+    from reelrank.plans.refresh import run_sequential_refresh
+
+    store, catalog = _store(spark, "rounding_drift"), clean_catalog(spark, data_dir)
+    lines = store.write("all_lines", "input", dumps.parsed_table(tables.raw_dump_lines(spark, data_dir)))
+    return A.rounding_drift(dumps.scan(lines), catalog, run_sequential_refresh(lines, catalog, store))
+
+
+def new_movie_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add movies that the dump files rate but the catalog lacks, and return them."""
+    from reelrank.plans.intake import run_movie_intake
+
+    raw = tables.raw_catalog(spark, data_dir)
+    return run_movie_intake(tables.raw_dump_lines(spark, data_dir), seeds.clean_catalog(raw), raw, _store(spark, "new_movie_intake"))
+
+
+def seed_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean catalog and ranks as CSV seed files, and return their records."""
+    from reelrank.plans.backup import run_seed_export
+
+    return run_seed_export(clean_catalog(spark, data_dir), clean_ranks(spark, data_dir), _store(spark, "seed_export"))
+
+
+def database_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the catalog and its ranks from the seed exports and all ratings on the topic."""
+    from reelrank.plans.backup import run_rebuild
+
+    return run_rebuild(tables.raw_seed_lines(spark, data_dir), tables.raw_topic(spark, data_dir), _store(spark, "database_rebuild"))
+
+
 def land_dump_files(spark: SparkSession, data_dir: str, lines: int = 50_000) -> DataFrame:
     """Decoded records cut into dump files of at most ``lines`` lines, in
     (partition, offset) order, written as headerless CSV named by write time."""

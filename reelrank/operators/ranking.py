@@ -94,6 +94,35 @@ def new_positions(catalog: DataFrame, min_count: int = DEFAULT_MIN_COUNT, partit
     return global_row_number(pool, rating_order(), "new_rank", partitions)
 
 
+def position_ranges(catalog: DataFrame, min_count: int = DEFAULT_MIN_COUNT, z: float = 1.96, chunk: int = 100_000) -> DataFrame:
+    """The range of positions that the spread of its ratings allows each eligible movie.
+
+    A movie's mean is known to within ``z`` standard errors.  ``best_rank`` counts the
+    movies whose whole interval lies above its own, ``worst_rank`` all others but those
+    whose whole interval lies below.  Movies without a mean or a deviation are left out.
+
+    Nothing is compared pair by pair.  All interval ends stand in one sorted line, upper
+    ends before equal lower ones, and both counts follow from an end's place in the line
+    and the number of upper ends up to there.
+    """
+    pool = eligible(catalog, min_count).where("avg_rating is not null and rating_std >= 0")
+    mean, error = F.col("avg_rating").cast(T.DoubleType()), F.lit(float(z)) * F.col("rating_std").cast(T.DoubleType()) / F.sqrt("count")
+    bounds = [F.struct(F.round(end, 6).cast(T.DecimalType(20, 6)).alias("at"), F.lit(upper).alias("upper")) for end, upper in ((mean - error, 0), (mean + error, 1))]
+    ends = pool.select("movie_id", F.explode(F.array(*bounds)).alias("_end")).select("movie_id", "_end.*")
+    line = global_row_number(ends, [F.col("at").desc(), F.col("upper").desc(), F.col("movie_id").asc()], "_place")
+    line = line.withColumn("_chunk", F.expr(f"_place div {int(chunk)}"))
+    earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = line.groupBy("_chunk").agg(F.sum("upper").alias("_n")).select("_chunk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    uppers = F.col("_before") + F.sum("upper").over(Window.partitionBy("_chunk").orderBy("_place"))
+    counted = line.join(starts, "_chunk").withColumn("_uppers", uppers)
+    ranges = counted.groupBy("movie_id").agg(
+        F.max(F.when(F.col("upper") == 1, F.col("_place") + 1 - F.col("_uppers"))).cast(T.IntegerType()).alias("best_rank"),
+        F.max(F.when(F.col("upper") == 0, F.col("_uppers") - 1)).cast(T.IntegerType()).alias("worst_rank"),
+    )
+    ranked = global_row_number(pool.select("movie_id", "avg_rating"), rating_order(), "_rank")
+    return ranked.join(ranges, "movie_id").select("movie_id", F.col("_rank").cast(T.IntegerType()).alias("movie_rank"), "best_rank", "worst_rank")
+
+
 def eligible_prior_ranks(catalog: DataFrame, ranks: DataFrame, min_count: int = DEFAULT_MIN_COUNT) -> DataFrame:
     """Eligible movies with their mean and each stored rank row (or NULL)."""
     pool = eligible(catalog, min_count).select("movie_id", "avg_rating")

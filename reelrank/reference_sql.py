@@ -491,3 +491,43 @@ SELECT movie_id, CAST(count(*) AS BIGINT) AS rating_count,
        CAST(sum(CAST(rating AS DECIMAL(38, 12))) / count(*) AS DOUBLE) AS mean_rating
 FROM decoded GROUP BY movie_id
 """
+
+RATING_SHIFTS_SQL = _with(_CLEAN_CATALOG, _DECODED) + """
+SELECT movie_id, rating_date, rating_count, mean_rating,
+       (mean_rating - CAST(avg_rating AS DOUBLE)) * sqrt(rating_count) / CAST(rating_std AS DOUBLE) AS shift
+FROM (
+    SELECT movie_id, CAST(make_timestamp(epoch_us(broker_ts)) AS DATE) AS rating_date,
+           count(*) AS rating_count, avg(rating) AS mean_rating
+    FROM decoded GROUP BY ALL
+) JOIN clean_catalog USING (movie_id) WHERE avg_rating IS NOT NULL AND rating_std > 0
+"""
+
+_SPANS = """
+spans AS (
+    SELECT movie_id, avg_rating, round(CAST(avg_rating AS DOUBLE) - e, 6) AS low, round(CAST(avg_rating AS DOUBLE) + e, 6) AS high
+    FROM (SELECT *, 1.96::DOUBLE * CAST(rating_std AS DOUBLE) / sqrt("count") AS e FROM clean_catalog WHERE "count" > 5000)
+    WHERE avg_rating IS NOT NULL AND rating_std >= 0
+)"""
+
+RANK_UNCERTAINTY_SQL = _with(_CLEAN_CATALOG, _SPANS) + """
+SELECT movie_id, CAST(row_number() OVER (ORDER BY avg_rating DESC, movie_id) - 1 AS INTEGER) AS movie_rank,
+       (SELECT CAST(count(*) AS INTEGER) FROM spans o WHERE o.low > s.high) AS best_rank,
+       (SELECT CAST(count(*) AS INTEGER) FROM spans o WHERE o.high >= s.low) - 1 AS worst_rank
+FROM spans s
+"""
+
+_UNKNOWN_RATINGS = """
+unknown AS (SELECT * FROM dump_scan WHERE movie_id NOT IN (SELECT movie_id FROM movie_catalog)),
+unknown_titles AS (
+    SELECT movie_id, title FROM (SELECT movie_id, title, count(*) AS n FROM unknown GROUP BY ALL)
+    QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY n DESC, title) = 1
+)"""
+
+NEW_MOVIE_INTAKE_SQL = _with(
+    _DUMP_PARSED, _UNKNOWN_RATINGS, _STATS_OF.format(name="unknown_stats", keys="movie_id", source="unknown")
+) + """
+SELECT movie_id, title, CAST(mean_rating AS DECIMAL(3, 2)) AS avg_rating, CAST(std_rating AS DECIMAL(3, 2)) AS rating_std,
+       CAST(rating_count AS BIGINT) AS "count", CAST(NULL AS INTEGER) AS release_year
+FROM unknown_stats JOIN unknown_titles USING (movie_id)
+WHERE length(title) <= 255 AND abs(mean_rating) < 9.995 AND coalesce(std_rating < 9.995, TRUE)
+"""

@@ -50,6 +50,13 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return decode(records).where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
+def decoded_once(records: DataFrame, store: SnapshotStore, batch_id: str) -> tuple[DataFrame, DataFrame]:
+    """:func:`decoded_ratings` and :func:`rejected_records` from one stored decoding; raw text is stored for rejects only."""
+    kept = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    decoded = store.write("decoded_records", batch_id, decode(records).select(*DECODED_COLUMNS, kept, "reason"))
+    return decoded.where("reason is null").select(*DECODED_COLUMNS), decoded.where("reason is not null").select(*REJECT_COLUMNS)
+
+
 def read_kafka_topic(
     spark: SparkSession, bootstrap_servers: str, topic: str, streaming: bool = True, **options: str
 ) -> DataFrame:
