@@ -20,18 +20,25 @@ MIN_SCORE = 0.5
 #: Rules as host, then path; each holds for the host and all its subdomains.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
-#: Host names, invented after what such sites call themselves, that a crawl should leave out ...
-BLOCKED_NAMES = (
-    "casino-win", "best-casino", "online-slots", "poker-bonus", "free-bets", "sports-bets", "cheap-pills", "pills-online", "diet-pills",
-    "adult-x", "xxx-adult", "adult-cams", "hot-singles", "spam-farm", "link-farm", "seo-spam", "ads-track", "click-ads", "ad-tracker",
-    "track-pixel", "free-loans", "fast-cash", "crack-keys", "warez-free", "replica-watch", "win-prizes",
+#: Words by which sites that a crawl should leave out call themselves ...
+BLOCKED_WORDS = (
+    "casino", "slots", "poker", "roulette", "jackpot", "betting", "bets", "bookmaker", "pills", "viagra", "cialis", "steroids", "adult", "porn",
+    "xxx", "escorts", "cams", "nudes", "spam", "backlinks", "ads", "adserver", "popunder", "tracker", "clickfraud", "payday", "getrich", "warez",
+    "keygen", "cracked", "replica", "giveaway",
 )
-#: ... and that it should keep.
-ALLOWED_NAMES = (
+#: ... and those of sites to keep, some spelt much like the former.
+ALLOWED_WORDS = (
     "news", "science", "library", "university", "museum", "weather", "gardening", "recipes", "history", "letters", "theatre", "thinking",
-    "northern", "stations", "mountains", "others", "herbarium", "reading", "tables", "students", "whether", "national", "bridges", "ontology",
-    "threads", "the-herald", "tin-roofs", "edition", "orchestra", "handbook",
+    "stations", "mountains", "herbarium", "reading", "tables", "students", "national", "bridges", "ontology", "threads", "herald", "orchestra",
+    "handbook", "roads", "beads", "adults-learning", "cameras", "pillows", "spelling", "betterment", "tracks", "slotted", "research", "cinema",
+    "school", "music", "travel", "photos", "hotel", "kitchen", "fashion", "health", "clinic", "energy", "engineering", "software", "documents",
+    "garage", "bicycles", "railway", "airport", "football", "chess", "painting", "poetry", "language", "translate", "alphabet", "dictionary",
+    "market", "bakery", "coffee", "furniture", "flowers", "animals", "birds", "fishing", "sailing", "climbing", "parents", "children", "village",
+    "parliament", "council", "justice", "economy", "insurance", "support", "forum", "comments", "journal", "magazine", "radio", "podcast",
+    "archive", "astronomy", "chemistry", "biology", "geology", "tickets", "calendar", "maps", "jobs", "careers", "charity", "church",
 )
+#: Words that both kinds of sites add to their names, before or after.
+ADDED_WORDS = ("best", "online", "top", "my", "the", "new", "club", "zone", "world", "hub", "daily", "live", "shop", "group", "24", "city")
 
 
 def host_and_path(url: str | Column) -> tuple[Column, Column]:
@@ -53,13 +60,16 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def labelled_urls(like: DataFrame) -> DataFrame:
-    """The labelled names as hosts with ordinary paths: ``host``, ``path`` and ``label`` (1 block)."""
-    names = [(name, 1.0) for name in BLOCKED_NAMES] + [(name, 0.0) for name in ALLOWED_NAMES]
-    table = like.sparkSession.createDataFrame(names, "name string, label double")
-    frames = F.explode(F.array(*(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in
-                                 (("", ".example.com"), ("www.", ".example.org"), ("blog.", ".example.net"), ("m.", ".example.com")))))
-    path = F.concat(F.lit("/en/"), F.pmod(F.xxhash64("name", "frame.a"), F.lit(50_000)).cast("string"))
-    return table.withColumn("frame", frames).select(F.concat("frame.a", "name", "frame.b").alias("host"), path.alias("path"), "label")
+    """Hosts named after the labelled words, with ordinary paths: ``host``, ``path`` and ``label`` (1 block)."""
+    words = [(word, 1.0) for word in BLOCKED_WORDS] + [(word, 0.0) for word in ALLOWED_WORDS]
+    table = like.sparkSession.createDataFrame(words, "word string, label double")
+    added = [F.concat(*x) for a in ADDED_WORDS for x in ((F.lit(a + "-"), "word"), ("word", F.lit("-" + a)), ("word", F.lit(a)))]
+    names = table.select("label", F.explode(F.array("word", *added)).alias("name"))
+    # Endings and prefixes are dealt out by hash, so that they say nothing about a site.
+    frames = F.array(*(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a in ("", "www.", "blog.", "m.") for b in (".example.com", ".example.org", ".example.net")))
+    frame = F.get(frames, F.pmod(F.xxhash64("name"), F.lit(12)).cast("int"))
+    path = F.concat(F.lit("/en/"), F.pmod(F.xxhash64("name", F.lit(1)), F.lit(50_000)).cast("string"))
+    return names.withColumn("frame", frame).select(F.concat("frame.a", "name", "frame.b").alias("host"), path.alias("path"), "label")
 
 
 def with_grams(urls: DataFrame) -> DataFrame:

@@ -178,6 +178,40 @@ def test_standard_notices_are_found_wrapped_and_unwrapped(spark, width):
     assert {r.doc_id: r.licenses for r in found} == {name: [name] for name in notices}
 
 
+def test_short_notices_and_tags(spark):
+    library = "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published " \
+        "by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."
+    notices = {
+        "Licensed under the MIT License.": ["MIT"],
+        "# Demo\n\nThis project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details.": [],
+        "# Demo\n\nThis project is licensed under the MIT License - see the LICENSE.md file for details.": ["MIT"],
+        "// SPDX-License-Identifier: Apache-2.0\nint x;": ["Apache-2.0"],
+        "/* SPDX-License-Identifier: GPL-2.0-or-later */": ["GPL-2.0"],
+        library: ["LGPL-2.1"],
+        library.replace("library", "program").replace("Lesser", "Affero").replace("2.1", "3"): ["AGPL-3.0"],
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above "
+        "copyright notice and this permission notice appear in all copies.": ["ISC"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "Copyright (c) 2020, A. Holder\nAll rights reserved.\n\nRedistribution and use in source and binary forms, with or without modification, are "
+        "permitted provided that the following conditions are met:": ["BSD"],
+        "Copyright 2020 A. Holder.\nAll rights reserved.": ["proprietary"],
+        "The park is open and the lake lies under ice.\nIt is not licensed under the MIT License.": [],
+    }
+    found = {r.doc_id: r.licenses for r in find_licenses(spark.createDataFrame([(t, t) for t in notices], "doc_id string, text string")).collect()}
+    assert found == notices
+    assert find_licenses(spark.createDataFrame([], "doc_id string, text string")).isEmpty()
+
+
+def test_urls_of_unseen_sites(spark):
+    # Site names made up for this test; none is in the table that the classifier learns from.
+    unwanted = ["casino-win", "mega-slots", "buy-viagra-now", "hot-cams", "replica-bags", "spam-farm", "seo-backlinks", "xxx-tube", "fast-payday", "free-bets"]
+    wanted = ["wooden-toys", "violin-lessons", "harbour-view", "quantum-notes", "solar-panels", "cadastre", "book-readers", "local-weather", "old-museum", "family-recipes"]
+    urls = spark.createDataFrame([(f"{name}", f"https://{name}.example.org/en/77") for name in unwanted + wanted], "page_id string, url string")
+    found = {r.page_id: r.verdict for r in judge_urls(urls).collect()}
+    assert sum(found[x] == "block" for x in unwanted) >= 9 and sum(found[x] == "allow" for x in wanted) >= 9
+
+
 def test_url_rules_and_classifier(spark):
     # URLs made up for this test.
     urls = {
