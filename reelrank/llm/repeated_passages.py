@@ -132,17 +132,26 @@ def _held_before(pieces: pa.Table) -> Iterator[pa.RecordBatch]:
     data = np.frombuffer(b"".join(pieces["bytes"].to_pylist()) + bytes(PAD), np.uint8)
     spans = np.cumsum(size) - size, np.cumsum(size)
     text, check = (hash_spans(data, *spans, seed=i) for i in range(2))
-    order = np.lexsort((pieces["doc"].to_numpy(), check, text))
+    doc, at = pieces["doc"].to_numpy(), pieces["at"].to_numpy()
+    order = np.lexsort((doc, check, text))
     new = np.append(True, (text[order][1:] != text[order][:-1]) | (check[order][1:] != check[order][:-1]))
-    holder = order[new][np.cumsum(new) - 1]
-    doc = pieces["doc"].to_numpy()
-    copies = pa.array(order[doc[holder] < doc[order]])
-    yield pa.RecordBatch.from_arrays([pieces[x].combine_chunks().take(copies) for x in ("doc", "version", "at", "n")], ["doc", "version", "at", "n"])
-    yield _shared_windows(pieces.take(pa.array(order[new])).combine_chunks())
-
-
-def _shared_windows(pieces: pa.Table) -> pa.RecordBatch:
-    """The same for pieces no two of which are equal."""
+    kind = np.cumsum(new) - 1
+    later = doc[order[new]][kind] < doc[order]
+
+    # The first holder may have a piece several times; what goes from one of them goes from each.
+    own, own_kind = order[~later], kind[~later]
+    found, window, run = _shared_windows(pieces.take(pa.array(order[new])).combine_chunks())
+    times = np.bincount(own_kind)[found]
+    nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    twins = own[np.repeat(np.searchsorted(own_kind, found), times) + nth]
+    copies = order[later]
+    for row, start, n in ((copies, at[copies], pieces["n"].to_numpy()[copies]), (twins, at[twins] + np.repeat(window, times), np.repeat(run, times))):
+        ids = [pieces[x].combine_chunks().take(pa.array(row)) for x in ("doc", "version")]
+        yield pa.RecordBatch.from_arrays([*ids, pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32))], ["doc", "version", "at", "n"])
+
+
+def _shared_windows(pieces: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same for pieces no two of which are equal: row of the piece, first window within it and number of windows."""
     piece, first, rows, buffer = _in_line(pieces)
     doc, n = pieces["doc"].to_numpy(), pieces["n"].to_numpy()
     columns = np.ascontiguousarray(rows.T)
@@ -166,11 +175,8 @@ def _shared_windows(pieces: pa.Table) -> pa.RecordBatch:
         found.append(piece[row][later] * (2 * MAX_PIECE) + window[later])
     place = np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
     starts = np.flatnonzero(np.append(True, place[1:] != place[:-1] + 1)) if len(place) else place
-    row = pa.array(place[starts] // (2 * MAX_PIECE))
-    at = pieces["at"].to_numpy()[place[starts] // (2 * MAX_PIECE)] + place[starts] % (2 * MAX_PIECE)
     run = np.diff(np.append(starts, len(place)))
-    take = lambda name: pieces[name].combine_chunks().take(row)
-    return pa.RecordBatch.from_arrays([take("doc"), take("version"), pa.array(at.astype(np.int32)), pa.array(run.astype(np.int32))], ["doc", "version", "at", "n"])
+    return place[starts] // (2 * MAX_PIECE), place[starts] % (2 * MAX_PIECE), run
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -37,3 +37,14 @@ def test_removal_equals_plain_windows(spark, data_root, monkeypatch, crowded, to
         texts[10**6 + i] = "".join(x + rng.choice(["", "-", "ab", "a"]) for x in parts)
     got = remove_repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == plain_removal(texts)
+
+
+def test_a_passage_held_twice_goes_twice(spark):
+    """An earlier document has a part of the passage only, so both copies of it lose just that part."""
+    rng = random.Random(4)
+    texts: dict[int, str | None] = {}
+    for i in range(0, 40, 2):
+        passage = "".join(rng.choices("abcdefghij ", k=150))  # made-up text
+        texts[i], texts[i + 1] = passage[40 : 95 + i], f"{passage}-{passage}"
+    got = remove_repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == plain_removal(texts)
