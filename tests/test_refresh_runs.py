@@ -229,3 +229,16 @@ def test_published_messages_take_the_next_offsets_once(spark, scratch):
     for p in range(3):
         offsets = sorted(r.msg_offset for r in records if r.topic_partition == p)
         assert offsets == list(range(len(offsets)))
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_group_of_files_is_folded_without_a_broadcast(small):
+    catalog, _, lines = small
+    stats = A.rating_stats(dumps.scan(lines(1, 2)).withColumn("place", F.when(F.col("dump_file").contains("0601"), 0).otherwise(1)), ("place", "movie_id", "title"))
+    after = refresh.catalog_after(refresh.folded_states(catalog, stats, 2))
+    assert "Broadcast" not in _plan(after)
+    means = [(1, 0, Decimal("3.00"), 6000), (1, 1, Decimal("3.00"), 6000), (2, 0, Decimal("3.50"), 12000), (2, 1, Decimal("4.00"), 18000)]
+    assert _rows(after.select("movie_id", "place", "avg_rating", "count")) == means
