@@ -242,3 +242,10 @@ def test_a_group_of_files_is_folded_without_a_broadcast(small):
     assert "Broadcast" not in _plan(after)
     means = [(1, 0, Decimal("3.00"), 6000), (1, 1, Decimal("3.00"), 6000), (2, 0, Decimal("3.50"), 12000), (2, 1, Decimal("4.00"), 18000)]
     assert _rows(after.select("movie_id", "place", "avg_rating", "count")) == means
+
+
+def test_drift_is_found_without_a_broadcast(small):
+    catalog, _, lines = small
+    drift = A.rounding_drift(dumps.scan(lines(1)), catalog, catalog)
+    assert "Broadcast" not in _plan(drift)
+    assert _rows(drift) == [(2, 6000, Decimal("2.00"), Decimal("3.50"), Decimal("-1.50"))]
