@@ -249,3 +249,13 @@ def test_drift_is_found_without_a_broadcast(small):
     drift = A.rounding_drift(dumps.scan(lines(1)), catalog, catalog)
     assert "Broadcast" not in _plan(drift)
     assert _rows(drift) == [(2, 6000, Decimal("2.00"), Decimal("3.50"), Decimal("-1.50"))]
+
+
+def test_positions_are_compared_with_those_of_the_refresh_before_only(spark):
+    """The second movie is not ranked in the middle refresh, so its return has no movement."""
+    rows = [(p, m, Decimal(m), 6000 if (p, m) != (1, 2) else 10) for p in range(3) for m in (1, 2)]
+    states = spark.createDataFrame(rows, "place int, movie_id long, avg_rating decimal(3,2), count long")
+    ranks = spark.createDataFrame([(1, 5, None), (1, 4, None)], "movie_id long, movie_rank int, rank_diff int")
+    ranked = history.ranked_refreshes(states, ranks, 5000)
+    assert "SortMergeJoin" not in _plan(ranked) and _plan(ranked).count("BroadcastExchange") <= 3
+    assert _rows(ranked) == [(0, 1, 1, 3), (0, 2, 0, None), (1, 1, 0, 1), (2, 1, 1, -1), (2, 2, 0, None)]
