@@ -251,6 +251,16 @@ def test_drift_is_found_without_a_broadcast(small):
     assert _rows(drift) == [(2, 6000, Decimal("2.00"), Decimal("3.50"), Decimal("-1.50"))]
 
 
+def test_history_stores_a_movie_once_for_many_refreshes(small, spark, scratch):
+    catalog, ranks, lines = small
+    store = SnapshotStore(spark, scratch)
+    history.run_rank_history(lines(1, 2, 3), catalog, ranks, store)
+    assert store.appended("history").count() == 6 and store.latest("states").count() == 2
+    moved = history.with_movement(store.appended("history"), store.appended("refreshes"))
+    assert "SortMergeJoin" not in _plan(moved)
+    assert sorted((r.refresh_time.day, r.movie_id, r.movie_rank, r.days_diff) for r in moved.collect() if r.movie_id == 2) == [(1, 2, 0, None), (2, 2, 0, 0), (3, 2, 0, 0)]
+
+
 def test_positions_are_compared_with_those_of_the_refresh_before_only(spark):
     """The second movie is not ranked in the middle refresh, so its return has no movement."""
     rows = [(p, m, Decimal(m), 6000 if (p, m) != (1, 2) else 10) for p in range(3) for m in (1, 2)]
