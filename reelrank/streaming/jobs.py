@@ -140,16 +140,18 @@ def run_topic_to_dumps(
     """
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        decoded = codecs.decode_records(batch)
-        rejects = decoded.where(F.col("reason").isNotNull()).select(*topic.REJECT_COLUMNS)
-        rejects.write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
-        lines = decoded.where(F.col("reason").isNull()).select(
-            codecs.encode_dump_line(F.col("movie_id"), F.col("title"), F.col("rating"), F.col("old_rating")).alias(
-                "value"
-            )
-        )
-        folder = f"{dump_dir}/batch={batch_id}"
-        lines.select("value").write.mode("overwrite").option("maxRecordsPerFile", max_lines).text(folder)
+        line = codecs.encode_dump_line(F.col("movie_id"), F.col("title"), F.col("rating"), F.col("old_rating"))
+        raw = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+        columns = [raw if c == "value" else c for c in topic.REJECT_COLUMNS]
+        # Both outputs read the batch; kept, its records are told apart and decoded once.
+        decoded = codecs.decode_records(batch).select(*columns, F.when(F.col("reason").isNull(), line).alias("line")).persist()
+        try:
+            decoded.where(F.col("reason").isNotNull()).select(*topic.REJECT_COLUMNS).write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
+            folder = f"{dump_dir}/batch={batch_id}"
+            lines = decoded.where(F.col("reason").isNull()).select(F.col("line").alias("value"))
+            lines.write.mode("overwrite").option("maxRecordsPerFile", max_lines).text(folder)
+        finally:
+            decoded.unpersist()
         name_files_by_write_time(batch.sparkSession, folder, f"{batch_id:06d}-ratings_dump_")
 
     writer = (

@@ -124,3 +124,26 @@ def test_jobs_store_what_they_return(spark, data_root, monkeypatch, scratch):
     for board, name in refresh.REPORT_FILES.items():
         report = spark.read.option("header", True).csv(f"{scratch}/leaderboard_reports/reports/{name}")
         assert report.count() == boards.where(F.col("board") == board).count()
+
+
+def _counted(spark, column):
+    """The column unchanged, and a counter of how often a value of it was worked out."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def look(value):
+        seen.add(1)
+        return value
+
+    return F.udf(look, "string").asNondeterministic()(column), seen
+
+
+def test_streamed_dumps_read_each_batch_once(spark, data_root, scratch):
+    raw = tables.raw_topic(spark, f"{data_root}/sf0.001").limit(500)
+    raw.write.parquet(f"{scratch}/capture")
+    value, seen = _counted(spark, F.col("value"))
+    stream = S.capture_stream(spark, f"{scratch}/capture/").withColumn("value", value)
+    S.run_topic_to_dumps(stream, f"{scratch}/dumps", f"{scratch}/quarantine", f"{scratch}/ckpt")
+    assert seen.value == 500
+    landed, rejected = S.read_landed_dumps(spark, f"{scratch}/dumps").count(), spark.read.parquet(f"{scratch}/quarantine")
+    assert landed + rejected.count() == topic.distinct_records(raw).count()
+    assert rejected.where("value is null").count() == topic.rejected_records(raw).where("value is null").count()
