@@ -15,12 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelrank.llm.staging import staged
 from reelrank.operators.ranking import global_row_number
 
 
 def cut_into_files(lines: DataFrame, size: int = 50_000) -> DataFrame:
-    """``(file_seq, line_no, topic_partition, msg_offset, line)``, files from 1."""
-    numbered = global_row_number(lines, [F.col("topic_partition").asc(), F.col("msg_offset").asc()], "_i")
+    """``(file_seq, line_no, topic_partition, msg_offset, line)``, files from 1.
+
+    The lines are stored first: a distributed sort reads its input twice, and would
+    decode and encode every record again.
+    """
+    numbered = global_row_number(staged(lines, "encoded_lines"), [F.col("topic_partition").asc(), F.col("msg_offset").asc()], "_i")
     return numbered.select(
         (F.expr(f"_i div {int(size)}") + 1).cast(T.LongType()).alias("file_seq"),
         (F.pmod(F.col("_i"), F.lit(int(size))) + 1).cast(T.IntegerType()).alias("line_no"),

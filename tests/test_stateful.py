@@ -137,6 +137,13 @@ def _counted(spark, column):
     return F.udf(look, "string").asNondeterministic()(column), seen
 
 
+def test_landing_works_out_each_line_once(spark):
+    line, seen = _counted(spark, F.concat(F.lit("line "), F.col("id").cast("string")))
+    lines = spark.range(1000).select(F.lit(0).alias("topic_partition"), F.col("id").alias("msg_offset"), line.alias("line"))
+    assert landing.cut_into_files(lines, size=300).where("line_no = 1").count() == 4
+    assert seen.value == 1000
+
+
 def test_streamed_dumps_read_each_batch_once(spark, data_root, scratch):
     raw = tables.raw_topic(spark, f"{data_root}/sf0.001").limit(500)
     raw.write.parquet(f"{scratch}/capture")
